@@ -46,7 +46,8 @@ def ordinal_within(df: DataFrame, by: list[str], order: list[Column | str], name
     starts come from per-group counts, so no group is ever gathered into one task.
     """
     ranked = dense_ordinal(df, [*by, *order], name="_global")
-    sizes = ranked.groupBy(*by).agg(F.min("_global").alias("_start"))
-    cond = [ranked[c].eqNullSafe(sizes[c]) for c in by]
-    joined = ranked.join(sizes, cond)
-    return joined.select(*[ranked[c] for c in df.columns], (F.col("_global") - F.col("_start")).alias(name))
+    starts = ranked.groupBy(*by).agg(F.min("_global").alias("_start"))
+    starts = starts.select(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], "_start")
+    cond = [F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+    joined = ranked.join(starts, cond)
+    return joined.select(*df.columns, (F.col("_global") - F.col("_start")).alias(name))

@@ -18,7 +18,8 @@ from versus.sources.tables import read_tag_docs
 DEFAULT_AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
-def _catalog(spark: SparkSession, base: str) -> DataFrame:
+def catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The tag catalog built from the stored lookups."""
     return tags.build_catalog(read_tag_docs(spark, base))
 
 
@@ -29,16 +30,16 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def store_catalog(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
+def store_catalog(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
     """Add to the stored catalog at ``path`` only the slugs it lacks; stored entries never change.
 
     Rerunning with the same input appends nothing. Returns the stored catalog.
     """
     stored = _read_stored(spark, path)
     if stored is None:
-        write_parquet(catalog.select(*tags.CATALOG_COLUMNS), path)
+        write_parquet(built.select(*tags.CATALOG_COLUMNS), path)
     else:
-        new = catalog.join(stored.select("slug"), "slug", "left_anti").select(*tags.CATALOG_COLUMNS)
+        new = built.join(stored.select("slug"), "slug", "left_anti").select(*tags.CATALOG_COLUMNS)
         new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -48,10 +49,10 @@ def build_tag_catalog(spark: SparkSession, base: str, output: str | None = None)
 
     With ``output`` the catalog is merged into the table stored there.
     """
-    catalog = _catalog(spark, base)
+    built = catalog(spark, base)
     if output:
-        return store_catalog(spark, catalog, output)
-    return catalog
+        return store_catalog(spark, built, output)
+    return built
 
 
 def tag_catalog_as_of(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -71,7 +72,7 @@ def tag_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 def verify_tags(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct spelling looked up in the catalog by slug, misses marked."""
-    return tags.verify_tags(tags.tag_vocabulary(entities(spark, base)), _catalog(spark, base))
+    return tags.verify_tags(tags.tag_vocabulary(entities(spark, base)), catalog(spark, base))
 
 
 def tag_report(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +87,7 @@ def tag_report_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def categorize_tags(spark: SparkSession, base: str) -> DataFrame:
     """Found catalog tags with at most one of six categories."""
-    return tags.categorize(_catalog(spark, base))
+    return tags.categorize(catalog(spark, base))
 
 
 def assign_roles(spark: SparkSession, base: str, output: str | None = None, catalog_path: str | None = None) -> DataFrame:
@@ -97,12 +98,12 @@ def assign_roles(spark: SparkSession, base: str, output: str | None = None, cata
     into the stored one (existing entries win) and read back from there.
     """
     ents = entities(spark, base)
-    catalog = _catalog(spark, base)
+    used = catalog(spark, base)
     if catalog_path:
-        catalog = store_catalog(spark, catalog, catalog_path)
-    roles = tags.assign_roles(ents, catalog)
+        used = store_catalog(spark, used, catalog_path)
+    roles = tags.assign_roles(ents, used)
     if output:
-        report = tags.tag_report(tags.verify_tags(tags.tag_vocabulary(ents), catalog))
+        report = tags.tag_report(tags.verify_tags(tags.tag_vocabulary(ents), used))
         write_reports(roles.drop(*tags.CATEGORIES), report, output)
     return roles.select("entity_id", "name", "cat1", "cat2", "tags", *tags.CATEGORIES, "role")
 
@@ -126,7 +127,7 @@ def roles_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per slug: entities carrying it, occurrences, spellings and catalog knowledge."""
-    return tags.tag_usage(entities(spark, base), _catalog(spark, base))
+    return tags.tag_usage(entities(spark, base), catalog(spark, base))
 
 
 def tag_effectiveness(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +139,9 @@ def tag_effectiveness(spark: SparkSession, base: str) -> DataFrame:
     combos = entities(spark, base).select("cat1", "cat2").distinct()
     combos = dense_ordinal(combos, [F.col("cat1").asc_nulls_first(), F.col("cat2").asc_nulls_first()], name="g")
     m = combos.count()
-    found = _catalog(spark, base).where(F.col("found")).select("slug", "tag_type")
+    if m == 0:
+        return spark.createDataFrame([], "slug string, tag_type string, cat1 string, cat2 string, effectiveness double")
+    found = catalog(spark, base).where(F.col("found")).select("slug", "tag_type")
     grid = found.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))).alias("g")).join(combos, "g")
     fm = maps(spark, base).select(F.col("src").alias("_src"), F.col("to").alias("_to"))
     scored = grid.join(fm, grid["tag_type"] == fm["_src"], "left")
