@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versus.functions.text import token_slugs
+from versus.functions.text import split_tokens, token_slugs
+
+# How tag tokens are compared with allowed names: "slug" lower-cases and hyphenates spaces
+# (the catalog's key); "strip" lower-cases and deletes spaces, as the original filter job did.
+NORMALIZATIONS = ("slug", "strip")
+
+
+def normalized_tokens(tags: Column, normalize: str = "slug") -> Column:
+    """The comma-separated tags as an array of comparable tokens."""
+    if normalize == "slug":
+        return token_slugs(tags)
+    if normalize == "strip":
+        return F.transform(split_tokens(tags), lambda t: F.replace(F.lower(t), F.lit(" "), F.lit("")))
+    raise ValueError(f"normalize must be one of {NORMALIZATIONS}")
 
 
 def deciding_docs(allow_docs: DataFrame) -> DataFrame:
@@ -35,12 +48,12 @@ def read_allowlist(allow_docs: DataFrame) -> DataFrame:
     return docs.select("species_key", F.explode("allowed").alias("slug"))
 
 
-def with_allowed(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Rows (with ``name`` and ``tags``) plus ``doc_status``, ``allowed`` and their ``tokens`` as slugs."""
+def with_allowed(rows: DataFrame, docs: DataFrame, normalize: str = "slug") -> DataFrame:
+    """Rows (with ``name`` and ``tags``) plus ``doc_status``, ``allowed`` and their ``tokens``."""
     d = docs.withColumnRenamed("species_key", "_key")
     joined = rows.join(d, rows["name"] == d["_key"], "left").drop("_key")
     return joined.withColumn("allowed", F.coalesce(F.col("allowed"), F.array().cast("array<string>"))).withColumn(
-        "tokens", token_slugs(F.col("tags"))
+        "tokens", normalized_tokens(F.col("tags"), normalize)
     )
 
 
@@ -48,9 +61,9 @@ def _kept(tokens: Column, allowed: Column) -> Column:
     return F.filter(tokens, lambda t: F.array_contains(allowed, t))
 
 
-def filter_allowed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def filter_allowed(rows: DataFrame, docs: DataFrame, normalize: str = "slug") -> DataFrame:
     """Rows with ``filtered_tags``: allowed tokens in input order with repeats, joined by ', '."""
-    joined = with_allowed(rows, docs)
+    joined = with_allowed(rows, docs, normalize)
     filtered = F.array_join(_kept(F.col("tokens"), F.col("allowed")), ", ")
     return joined.withColumn("filtered_tags", filtered).drop("doc_status", "allowed", "tokens")
 
