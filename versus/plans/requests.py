@@ -161,3 +161,11 @@ def class_report(spark: SparkSession, base: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Counts of judged pairs by actual and predicted label, zero cells included."""
     return evaluation.confusion_matrix(judged_pairs(spark, base))
+
+
+def request_label_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and UTC day of submission: resolved request pairs, first-side wins and their share."""
+    lp = labelled_request_pairs(spark, base, keep=("channel", "submitted_at"))
+    day = F.to_date(F.col("submitted_at")).alias("day")
+    agg = lp.groupBy("channel", day).agg(F.count(F.lit(1)).alias("pairs"), F.sum("label").cast("long").alias("wins"))
+    return agg.select("channel", "day", "pairs", "wins", (F.col("wins") / F.col("pairs")).alias("win_share"))

@@ -147,3 +147,30 @@ def tag_effectiveness(spark: SparkSession, base: str) -> DataFrame:
     scored = grid.join(fm, grid["tag_type"] == fm["_src"], "left")
     eff = effectiveness(F.col("_to"), F.col("cat1"), F.col("cat2"))
     return scored.select("slug", "tag_type", "cat1", "cat2", eff.alias("effectiveness"))
+
+
+def tag_power_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Slugs whose successful lookups disagree on power, type or class: first and latest verdict.
+
+    The catalog keeps the first verdict; this report shows where later lookups
+    would have changed it. One grouped aggregate with map-side combine.
+    """
+    docs = read_tag_docs(spark, base).where(F.col("http_status") == 200)
+    verdict = F.struct(
+        F.col("power").alias("power"), F.col("type.name").alias("tag_type"),
+        F.col("damage_class.name").alias("tag_class"), F.col("fetched_at").alias("at"),
+    )
+    order = F.struct("fetched_at", "doc_id")
+    grouped = docs.groupBy("slug").agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count_distinct(F.struct(F.col("power"), F.col("type.name"), F.col("damage_class.name"))).alias("_variants"),
+        F.min_by(verdict, order).alias("_first"),
+        F.max_by(verdict, order).alias("_last"),
+    )
+    return grouped.where(F.col("_variants") > 1).select(
+        "slug", "lookups",
+        F.col("_first.power").alias("first_power"), F.col("_last.power").alias("last_power"),
+        F.col("_first.tag_type").alias("first_type"), F.col("_last.tag_type").alias("last_type"),
+        F.col("_first.tag_class").alias("first_class"), F.col("_last.tag_class").alias("last_class"),
+        F.col("_first.at").alias("first_at"), F.col("_last.at").alias("last_at"),
+    )
