@@ -20,9 +20,17 @@ from versus.operators.ordinals import dense_ordinal, ordinal_within
 SIDE_COLUMNS = ("entity_id", "name", "cat1", "cat2", "level", "hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 
 
-def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id: a redelivered request is an exact copy, kept once."""
-    return requests.dropDuplicates(["request_id"])
+def dedupe_requests(requests: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per request_id, keeping ``cols`` (default all; request_id always).
+
+    A redelivered request is an exact copy of the original row, so a plain
+    ``distinct`` over the kept columns removes it: a hash aggregate that drops
+    copies map-side, cheaper than keeping the first row per id.
+    """
+    cols = tuple(cols) if cols else tuple(requests.columns)
+    if "request_id" not in cols:
+        cols = ("request_id", *cols)
+    return requests.select(*cols).distinct()
 
 
 def side(entities: DataFrame, prefix: str, cols=SIDE_COLUMNS) -> DataFrame:
@@ -44,7 +52,8 @@ def resolve_requests(requests: DataFrame, entities: DataFrame, keep: tuple[str,
     either broadcasts the entity keys (when their measured size allows) or
     splits the skewed partitions of the requests.
     """
-    base = dedupe_requests(requests).select(
+    raw = ("request_id", "a_name", "b_name", "channel", "submitted_at", *[k for k in keep if k not in ("a_name", "b_name")])
+    base = dedupe_requests(requests, raw).select(
         "request_id",
         normalize_key("a_name").alias("a_key"),
         normalize_key("b_name").alias("b_key"),
@@ -66,7 +75,7 @@ def resolve_requests(requests: DataFrame, entities: DataFrame, keep: tuple[str,
 
 def request_pairs(requests: DataFrame, entities: DataFrame, cols=SIDE_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct requests whose two names both resolve, with both entities' columns as a_*/b_*."""
-    base = dedupe_requests(requests).select(
+    base = dedupe_requests(requests, ("request_id", "a_name", "b_name", *keep)).select(
         "request_id",
         normalize_key("a_name").alias("a_key"),
         normalize_key("b_name").alias("b_key"),

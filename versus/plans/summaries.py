@@ -14,7 +14,7 @@ from versus.sources.tables import read_requests
 
 def approx_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
     """Per channel: distinct requests and approximate 50th, 90th and 99th percentile arrival delay (s)."""
-    reqs = pairs.dedupe_requests(read_requests(spark, base))
+    reqs = pairs.dedupe_requests(read_requests(spark, base), ("request_id", "channel", "submitted_at", "ingested_at"))
     delay = (F.unix_micros("ingested_at") - F.unix_micros("submitted_at")) / F.lit(1e6)
     return approx.percentiles_by(reqs.select("channel", delay.alias("delay")), "channel", "delay", (0.5, 0.9, 0.99), ("p50", "p90", "p99"))
 
@@ -27,7 +27,7 @@ def approx_distinct_names(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_hot_names(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """First-side names holding at least ``share`` of the distinct requests, with their counts."""
-    reqs = pairs.dedupe_requests(read_requests(spark, base)).select(normalize_key("a_name").alias("a_key"))
+    reqs = pairs.dedupe_requests(read_requests(spark, base), ("request_id", "a_name")).select(normalize_key("a_name").alias("a_key"))
     return approx.heavy_hitters(reqs, "a_key", share)
 
 
