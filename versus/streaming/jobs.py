@@ -119,7 +119,7 @@ def catalog_merger(output: str):
         stored = sinks.read_log(spark, output, before=batch_id)
         if stored is not None:
             fresh = fresh.join(stored.select("slug"), "slug", "left_anti")
-        fresh.select(*tags.CATALOG_COLUMNS).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{sinks.BATCH}={batch_id}")
+        fresh.select(*tags.CATALOG_COLUMNS).write.parquet(sinks.attempt_path(output, batch_id))
 
     return merge
 

@@ -1,39 +1,52 @@
 """Idempotent keyed sinks for ``foreachBatch``.
 
-A keyed table is kept as a log of micro-batches: batch ``i`` writes its changed
-rows to ``<path>/batch=i`` (overwriting that folder, so a replayed batch after
-a failure rewrites the same rows instead of adding them again). The current
-table is the latest row per key over all batches, read back with one
-``max_by`` aggregate; :func:`compact` folds the log into a single snapshot.
+A keyed table is kept as a log of micro-batches: each attempt at batch ``i``
+writes its changed rows to a new folder ``<path>/batch=i/attempt=<id>``, and
+readers take exactly one committed attempt per batch. A batch replayed after a
+failure (same input files, so the same rows) therefore never counts twice, and
+nothing already written is replaced or removed. The current table is the
+latest row per key over all batches, read back with one ``max_by`` aggregate;
+:func:`compact` writes it as a single snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+
+
+def attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    # The "a" prefix keeps partition discovery from reading an all-digit id as a number.
+    return f"{path.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}"
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function that stores each micro-batch under its own batch folder."""
+    """A ``foreachBatch`` function that stores each micro-batch attempt in its own new folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+        batch.write.parquet(attempt_path(path, batch_id))
 
     return write
 
 
 def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All stored micro-batches (optionally only those before ``before``), or None if none exist."""
+    """One committed attempt per stored micro-batch (optionally only batches before
+    ``before``), without the attempt column; None if nothing is stored."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
     if before is not None:
         df = df.where(F.col(BATCH) < before)
-    return df
+    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return df.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 
 def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
@@ -47,6 +60,6 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], schema: str, target: str) -> str:
-    """Write the current keyed table as one snapshot at ``target``."""
-    read_upserted(spark, path, keys, schema).write.mode("overwrite").parquet(target)
+    """Write the current keyed table as one snapshot at the new path ``target``."""
+    read_upserted(spark, path, keys, schema).write.parquet(target)
     return target
