@@ -13,6 +13,7 @@ per-band prefix counts complete it. The work is O(n·m log n) instead of O(n²).
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,16 +109,16 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
         (F.col("sa") + F.lit(THRESHOLD_SLOPE) * F.col("adv")).alias("v"),
     )
 
-    # Equal-frequency score bands bound the size of each partition of the counting sort.
-    bands = max(1, min(4096, n // BAND_ROWS))
-    cuts = sorted(set(members.approxQuantile("s", [i / bands for i in range(1, bands)], 0.001))) if bands > 1 else []
-    band = _band_expr(F.col("v"), cuts)
     data = members.select(
         "g", F.col("s").alias("v"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("entity_id"),
         F.lit(None).cast("long").alias("own"), F.lit(None).cast("double").alias("adv"),
     )
     union = data.unionByName(queries.select("g", "v", F.lit(0).alias("kind"), "entity_id", "own", "adv"))
-    union = union.withColumn("band", band)
+    # Equal-frequency bands over members and query thresholds together bound the size of each
+    # partition of the counting sort, including thresholds shifted beyond every member's score.
+    bands = max(1, min(4096, n // BAND_ROWS))
+    cuts = sorted(set(union.approxQuantile("v", [i / bands for i in range(1, bands)], 0.001))) if bands > 1 else []
+    union = _with_band(union, cuts)
 
     # Members of combo g in bands strictly below each band: a dense (g, band) table.
     per_band = union.where(F.col("kind") == 1).groupBy("g", "band").agg(F.count(F.lit(1)).alias("_c"))
@@ -140,12 +141,12 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     return wins.select("entity_id", rate.alias("win_rate"))
 
 
-def _band_expr(v, cuts: list[float]):
-    """Band index of a value: the number of cut points at or below it."""
-    expr = F.lit(0)
-    for cut in cuts:
-        expr = expr + F.when(v >= F.lit(float(cut)), F.lit(1)).otherwise(F.lit(0))
-    return expr
+def _with_band(df: DataFrame, cuts: list[float]) -> DataFrame:
+    """``df`` with ``band``: the number of cut points at or below ``v`` (a JVM binary search)."""
+    if not cuts:
+        return df.withColumn("band", F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="v", outputCol="_band")
+    return bucketizer.transform(df).withColumn("band", F.col("_band").cast("int")).drop("_band")
 
 
 def rank_by_score(scored: DataFrame, decimals: int = 9) -> DataFrame:

@@ -39,22 +39,32 @@ def scratch_root(spark: SparkSession) -> str:
     with no such setting gets a fresh temporary folder, which is then recorded
     in the session so that later calls agree.
     """
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local context; its server reads the setting
+        sc = None
+    if not root and sc is not None and sc.getCheckpointDir():
+        root = sc.getCheckpointDir()
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-    if not root:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="versus-scratch-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Number of task slots to spread CPU-heavy work over."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
