@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from versus.functions.text import split_tokens, token_slugs
 
 # How tag tokens are compared with allowed names: "slug" lower-cases and hyphenates spaces
-# (the catalog's key); "strip" lower-cases and deletes spaces, as the original filter job did.
+# (the catalog's key); "strip" lower-cases and deletes spaces, for lists keyed that way.
 NORMALIZATIONS = ("slug", "strip")
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # The classic chart: for each attacking category, the defending categories it hits with
-# factor 2, with factor 0.5 and with factor 0. Every other pair is 1. Fire against Steel
-# is 0.5 here, as in the chart this library was built to reproduce.
+# factor 2, with factor 0.5 and with factor 0. Every other pair is 1 (Fire against Steel is 0.5).
 DEFAULT_CHART_ROWS = (
     ("Normal", (), ("Rock", "Steel"), ("Ghost",)),
     ("Fire", ("Grass", "Ice", "Bug"), ("Fire", "Water", "Rock", "Dragon", "Steel"), ()),
