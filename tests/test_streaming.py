@@ -94,3 +94,15 @@ def test_entity_counts_and_catalog_streams(spark, tiny, workdir, staged):
     got = jobs.read_catalog(spark, cat_out)
     _, want = duck_rows(tiny, S.BUILD_TAG_CATALOG_SQL)
     assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
+
+
+def test_hourly_counts_with_bounded_lateness(spark, tiny, workdir, staged):
+    # Requests arrive at most 48 hours late, so a three-day bound drops nothing.
+    stage, incoming = staged
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    for name in sorted(os.listdir(stage)):
+        _move(stage, incoming, name)
+    jobs.hourly_requests(spark, incoming, out, ckpt, files_per_batch=1, allowed_lateness="3 days").awaitTermination()
+    got = sinks.read_upserted(spark, out, ["window_start", "channel"], "window_start timestamp, channel string, requests long, late long")
+    _, want = duck_rows(tiny, S.STREAM_HOURLY_REQUESTS_SQL)
+    assert normalized([tuple(r) for r in got.select("window_start", "channel", "requests", "late").collect()]) == normalized(want)

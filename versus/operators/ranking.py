@@ -91,6 +91,8 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     Null when there is no other entity. See the module notes for the method.
     """
     n = scored.count()
+    if n == 0:
+        return scored.sparkSession.createDataFrame([], "entity_id long, win_rate double")
     combos = _combos(scored)
     m = combos.count()
     # Every ordered pair of combos with its advantage: m² rows, m = distinct (cat1, cat2).

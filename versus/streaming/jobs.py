@@ -7,7 +7,7 @@ Entities and the affinity chart are static tables joined to each micro-batch.
 
 * Redelivered requests are dropped with streaming ``dropDuplicates`` on
   ``request_id``: its state store remembers every id seen, however late a copy
-  arrives. (For very large id sets use the RocksDB state store provider.)
+  arrives; sessions from :func:`versus.session.build_session` keep that state in RocksDB.
 * Labelled requests go to the file sink, which records each committed batch in
   its own log and so writes every request exactly once.
 * Counts are streaming aggregations in update mode; their changed rows are
