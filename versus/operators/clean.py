@@ -139,3 +139,24 @@ def null_profile(roster: DataFrame) -> DataFrame:
     return one_row.selectExpr(
         f"stack({len(CLEAN_RULES)}, {stack_args}) as (column, nulls, missing, after_fill)"
     )
+
+
+def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Replace nulls with per-column defaults; columns the table lacks are skipped.
+
+    The default map is the entity table's: 'None' for cat2, 'Unknown' for the
+    text columns, 0 for level and the stats, 0.0 for weight and height.
+    """
+    if defaults is None:
+        defaults = {target: fill for target, _, fill in CLEAN_RULES.values() if fill is not None}
+    cols = [
+        F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+        for c in df.columns
+    ]
+    return df.select(*cols)
+
+
+def normalize_keys(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Rows whose ``col``, stripped and lower-cased into ``out`` (default ``col``), is not null."""
+    out = out or col
+    return df.withColumn(out, normalize_key(F.col(col))).where(F.col(out).isNotNull())

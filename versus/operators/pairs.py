@@ -194,5 +194,10 @@ def sample_entities(entities: DataFrame, k: int = 2, seed: int = 42) -> DataFram
 
     A distributed top-k (``TakeOrderedAndProject``): each task keeps its k best.
     """
-    h = seeded_hash(seed, F.col("entity_id"))
-    return entities.select("entity_id", "name", h.alias("_h")).orderBy("_h", "entity_id").limit(k).select("entity_id", "name")
+    return sample_rows(entities.select("entity_id", "name"), "entity_id", k, seed)
+
+
+def sample_rows(df: DataFrame, key: str, k: int = 1, seed: int = 42) -> DataFrame:
+    """k rows picked uniformly at random: the k smallest seeded hashes of ``key`` (unique)."""
+    h = seeded_hash(seed, F.col(key))
+    return df.withColumn("_h", h).orderBy("_h", key).limit(k).drop("_h")

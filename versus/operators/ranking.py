@@ -160,3 +160,14 @@ def rank_by_score(scored: DataFrame, decimals: int = 9) -> DataFrame:
 def blend_score(win_rate, stat_score):
     w_win, w_stat = SCORE_WEIGHTS
     return F.lit(w_win) * win_rate + F.lit(w_stat) * stat_score
+
+
+def top_k(df: DataFrame, score: str, k: int = 20, key: str = "entity_id") -> DataFrame:
+    """The k rows with the highest ``score`` (ties by ``key``), numbered 1…k in ``rank``.
+
+    A distributed top-k: each task keeps its k best rows and only those meet
+    for the final ordering, so at most k rows are numbered in one window.
+    """
+    order = [F.col(score).desc_nulls_last(), F.col(key).asc()]
+    best = df.orderBy(*order).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
