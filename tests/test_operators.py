@@ -23,3 +23,25 @@ def test_top_k_and_sample_rows(spark):
     a = sample_rows(df, "entity_id", 3, seed=1).collect()
     b = sample_rows(df.repartition(7), "entity_id", 3, seed=1).collect()
     assert a == b and len({r["entity_id"] for r in a}) == 3
+
+
+def test_samplers_ignore_partitioning(spark, sf):
+    from versus.operators import pairs
+    from versus.plans.common import entities
+
+    ents = entities(spark, sf).select("entity_id", "name", "cat1")
+    spread = ents.repartition(13, "name")
+    for draw in (
+        lambda e: pairs.sample_pairs(e, draws=500, seed=7),
+        lambda e: pairs.sample_opponents(e, k=5, seed=7),
+        lambda e: pairs.pair_off(e.select("entity_id", "name"), 7).select("match_no", "a_id", "b_id"),
+        lambda e: pairs.all_pairs(e, block_by="cat1"),
+    ):
+        a = sorted(map(tuple, draw(ents).collect()))
+        b = sorted(map(tuple, draw(spread).collect()))
+        assert a == b
+    opp = pairs.sample_opponents(ents, k=5, seed=7).collect()
+    n = ents.count()
+    assert len(opp) == 5 * n
+    assert len({(r["a_id"], r["b_id"]) for r in opp}) == len(opp)
+    assert all(r["a_id"] != r["b_id"] for r in opp)
