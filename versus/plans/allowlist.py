@@ -32,9 +32,10 @@ def filter_allowed_tags(spark: SparkSession, base: str, output: str | None = Non
     return filtered.select("entity_id", "name", "tags", "filtered_tags")
 
 
-def allowlist_coverage(spark: SparkSession, base: str) -> DataFrame:
+def allowlist_coverage(spark: SparkSession, base: str, ents: DataFrame | None = None) -> DataFrame:
     """Per entity: deciding status and how many tag tokens the allow-list keeps and removes."""
-    return allowlist.coverage(entities(spark, base), _docs(spark, base))
+    ents = ents if ents is not None else entities(spark, base)
+    return allowlist.coverage(ents, _docs(spark, base))
 
 
 def allowlist_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from versus.operators.clean import clean_roster, first_per_name
 from versus.operators.pairs import request_pairs
 from versus.operators.scoring import affinity_maps, with_rule_features
+from versus.session import scratch_root
 from versus.sources.tables import read_affinity, read_requests, read_roster
 
 
@@ -15,15 +16,22 @@ def cleaned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entities(spark: SparkSession, base: str) -> DataFrame:
-    """The entity set every pair and ranking job uses: one row per name."""
-    return first_per_name(cleaned(spark, base))
+    """The entity set every pair and ranking job uses: one row per name.
+
+    Materialised once into the checkpoint folder, so a job that uses it several
+    times (both sides of a pair, strike profiles, rankings) reads the stored
+    rows instead of scanning and aggregating the roster again each time.
+    """
+    scratch_root(spark)
+    return first_per_name(cleaned(spark, base)).checkpoint(eager=True)
 
 
 def maps(spark: SparkSession, base: str) -> DataFrame:
     return affinity_maps(read_affinity(spark, base))
 
 
-def labelled_request_pairs(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def labelled_request_pairs(spark: SparkSession, base: str, keep: tuple[str, ...] = (), ents: DataFrame | None = None) -> DataFrame:
     """Resolved request pairs with product, advantage, differential, speed gap and vote label."""
-    pairs = request_pairs(read_requests(spark, base), entities(spark, base), keep=keep)
+    ents = ents if ents is not None else entities(spark, base)
+    pairs = request_pairs(read_requests(spark, base), ents, keep=keep)
     return with_rule_features(pairs, maps(spark, base))

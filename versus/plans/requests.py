@@ -14,9 +14,10 @@ from versus.sources.tables import read_requests
 STAT_NAMES = ("hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 
 
-def resolve_requests(spark: SparkSession, base: str) -> DataFrame:
+def resolve_requests(spark: SparkSession, base: str, ents: DataFrame | None = None) -> DataFrame:
     """Each distinct request with both names normalised and resolved to entity ids."""
-    return pairs.resolve_requests(read_requests(spark, base), entities(spark, base))
+    ents = ents if ents is not None else entities(spark, base)
+    return pairs.resolve_requests(read_requests(spark, base), ents)
 
 
 def _unknown_keys(resolved: DataFrame) -> DataFrame:
@@ -28,10 +29,11 @@ def _unknown_keys(resolved: DataFrame) -> DataFrame:
 
 def suggest_names(spark: SparkSession, base: str) -> DataFrame:
     """For each unknown requested name: the most similar entity name if close enough."""
-    resolved = resolve_requests(spark, base)
+    ents = entities(spark, base)
+    resolved = resolve_requests(spark, base, ents)
     unknown = _unknown_keys(resolved).checkpoint(eager=True)
     counts = unknown.groupBy("key").agg(F.count(F.lit(1)).alias("requests"))
-    suggested = fuzzy.suggest(unknown.select("key"), entities(spark, base).select("name"))
+    suggested = fuzzy.suggest(unknown.select("key"), ents.select("name"))
     return suggested.join(counts, "key").select("key", "suggestion", "similarity", "requests")
 
 
@@ -120,9 +122,9 @@ def rule_labels(spark: SparkSession, base: str) -> DataFrame:
     return labelled_request_pairs(spark, base).select("request_id", "advantage", "differential", "speed_gap", "label")
 
 
-def request_win_rates(spark: SparkSession, base: str) -> DataFrame:
+def request_win_rates(spark: SparkSession, base: str, ents: DataFrame | None = None) -> DataFrame:
     """Per first-side entity: requested pairs, those it wins by the rule label, and the share."""
-    lp = labelled_request_pairs(spark, base)
+    lp = labelled_request_pairs(spark, base, ents=ents)
     agg = lp.groupBy("a_id").agg(F.count(F.lit(1)).alias("pairs"), F.sum("label").cast("long").alias("wins"))
     return agg.select("a_id", "pairs", "wins", (F.col("wins") / F.col("pairs")).alias("win_rate"))
 

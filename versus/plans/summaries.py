@@ -38,13 +38,14 @@ def approx_stat_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """One row per entity: exact rank and score, role, request demand, request win rate, tags removed."""
-    ents = entities(spark, base).select("entity_id", "name")
-    ranked = entity_jobs.rank_entities_exact(spark, base).select("entity_id", "rank", "score")
-    roles = tag_jobs.assign_roles(spark, base).select("entity_id", "role")
-    demand = request_jobs.request_win_rates(spark, base).select(
+    everyone = entities(spark, base)
+    ents = everyone.select("entity_id", "name")
+    ranked = entity_jobs.rank_entities_exact(spark, base, ents=everyone).select("entity_id", "rank", "score")
+    roles = tag_jobs.assign_roles(spark, base, ents=everyone).select("entity_id", "role")
+    demand = request_jobs.request_win_rates(spark, base, ents=everyone).select(
         F.col("a_id").alias("entity_id"), F.col("pairs").alias("requests"), "win_rate"
     )
-    removed = allowlist.allowlist_coverage(spark, base).select("entity_id", "removed")
+    removed = allowlist.allowlist_coverage(spark, base, ents=everyone).select("entity_id", "removed")
     out = ents.join(ranked, "entity_id", "left").join(roles, "entity_id", "left").join(demand, "entity_id", "left")
     out = out.join(removed, "entity_id", "left")
     return out.select(

@@ -90,14 +90,15 @@ def categorize_tags(spark: SparkSession, base: str) -> DataFrame:
     return tags.categorize(catalog(spark, base))
 
 
-def assign_roles(spark: SparkSession, base: str, output: str | None = None, catalog_path: str | None = None) -> DataFrame:
+def assign_roles(spark: SparkSession, base: str, output: str | None = None, catalog_path: str | None = None,
+                 ents: DataFrame | None = None) -> DataFrame:
     """Each entity's six category flags and its role.
 
     With ``output`` the role table (every entity column plus role) and the tag
     report are written below it; with ``catalog_path`` the catalog used is merged
     into the stored one (existing entries win) and read back from there.
     """
-    ents = entities(spark, base)
+    ents = ents if ents is not None else entities(spark, base)
     used = catalog(spark, base)
     if catalog_path:
         used = store_catalog(spark, used, catalog_path)
