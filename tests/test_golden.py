@@ -9,6 +9,7 @@ import os
 import pytest
 
 from versus.plans import entities as E
+from versus.plans import matchups as MT
 from versus.plans import requests as R
 from versus.plans import tags as T
 from versus.sources.affinity import affinity_table, chart_mapping
@@ -69,6 +70,8 @@ def golden(spark, tmp_path_factory):
     ).write.parquet(os.path.join(base, "tag_docs.parquet"))
     start = dt.datetime(2026, 3, 1)
     reqs = [(k, a.title(), b, "api", start, start + dt.timedelta(seconds=30)) for k, (a, b, *_) in enumerate(PAIRS)]
+    # Two requests with names no entity has: a dropped letter and a made-up word.
+    reqs += [(100, "embr", "Fern", "api", start, start), (101, "zzzz", "Fern", "batch", start, start)]
     spark.createDataFrame(
         reqs, "request_id long, a_name string, b_name string, channel string, submitted_at timestamp, ingested_at timestamp"
     ).write.parquet(os.path.join(base, "pair_requests.parquet"))
@@ -113,3 +116,11 @@ def test_ranking_with_every_opponent(spark, golden):
             assert got["stat_score"] == pytest.approx(stat, abs=1e-6)
             assert got["win_rate"] == pytest.approx(rate, abs=1e-6)
             assert got["score"] == pytest.approx(score, abs=1e-6)
+
+
+def test_suggestions_and_round_size(spark, golden):
+    got = {r["key"]: r for r in R.suggest_names(spark, golden).collect()}
+    assert set(got) == {"embr", "zzzz"}
+    assert got["embr"]["suggestion"] == "ember" and got["embr"]["similarity"] == pytest.approx(0.8)
+    assert got["zzzz"]["suggestion"] is None and got["zzzz"]["similarity"] is None
+    assert MT.pair_off_round(spark, golden).count() == 3
