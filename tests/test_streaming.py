@@ -106,3 +106,19 @@ def test_hourly_counts_with_bounded_lateness(spark, tiny, workdir, staged):
     got = sinks.read_upserted(spark, out, ["window_start", "channel"], "window_start timestamp, channel string, requests long, late long")
     _, want = duck_rows(tiny, S.STREAM_HOURLY_REQUESTS_SQL)
     assert normalized([tuple(r) for r in got.select("window_start", "channel", "requests", "late").collect()]) == normalized(want)
+
+
+def test_replayed_batch_is_read_once(spark, workdir):
+    # Made-up keyed rows; batch 0 is written twice, as after a failure before its commit.
+    out = os.path.join(workdir, "log")
+    write = sinks.batch_writer(out)
+    first = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
+    write(first, 0)
+    write(first, 0)
+    write(spark.createDataFrame([(1, 6)], "k long, v long"), 1)
+    got = sorted(map(tuple, sinks.read_upserted(spark, out, ["k"], "k long, v long").collect()))
+    assert got == [(1, 6), (2, 7)]
+    assert sinks.read_log(spark, out).count() == 3
+    snap = os.path.join(workdir, "snapshot")
+    sinks.compact(spark, out, ["k"], "k long, v long", snap)
+    assert sorted(map(tuple, spark.read.parquet(snap).collect())) == [(1, 6), (2, 7)]
