@@ -2,13 +2,12 @@
 
 Jobs that cut lineage (checkpoints, per-round tables, streaming state, saved
 models) write below the folder named by ``spark.checkpoint.dir``. On a cluster
-that setting must point at shared storage; only a local-mode session without it
-gets a private temporary folder.
+that setting must point at shared storage. A session without it uses a folder
+below ``spark.sql.warehouse.dir``, so what one session saves the next one finds.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,9 +36,9 @@ def build_session(master: str = "local[*]", app_name: str = "versus", conf: dict
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only a local-mode session
-    with no such setting gets a fresh temporary folder, which is then recorded
-    in the session so that later calls agree.
+    This is ``spark.checkpoint.dir``; a session without that setting uses the
+    folder ``_scratch`` below ``spark.sql.warehouse.dir``, recorded in the session
+    so that later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -49,10 +48,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not root and sc is not None and sc.getCheckpointDir():
         root = sc.getCheckpointDir()
     if not root:
-        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="versus-scratch-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
         spark.conf.set("spark.checkpoint.dir", root)
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
