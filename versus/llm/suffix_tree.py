@@ -115,7 +115,7 @@ class SuffixTree:
         return np.add.reduceat(gains, starts[:-1]) if len(words) else np.zeros(0)
 
 
-def learn_suffix_tree(docs: DataFrame, rarest: float = 1e-4, strength: float = 1.0, weight: float = 4.0) -> SuffixTree:
+def learn_suffix_tree(docs: DataFrame, rarest: float = 1e-5, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
     """Learn from every text of ``docs``.
 
     A context is kept if it makes up at least the share ``rarest`` of all
