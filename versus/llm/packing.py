@@ -144,7 +144,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> Dat
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), pieces.ids(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), pieces.ids(batch.column("text").cast(pa.binary()).to_pylist())):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]

@@ -9,7 +9,6 @@ it is doubled.
 
 from __future__ import annotations
 
-import os
 import re
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from versus.llm.tables import slices
-from versus.llm.tokens import REMEMBERED, encoder
+from versus.llm.tokens import LETTERS, REMEMBERED, Remembered, WordEncoder, encoder
 
 CHUNK = 32_768
 OVERLAP = 512
@@ -25,58 +24,47 @@ OVERLAP = 512
 UNSETTLED = 64
 
 
-class TokenCounter:
+class TokenCounter(WordEncoder):
     """Counts tokens of a byte-level tokenizer whose words take one space in front of them.
 
-    A space between two visible characters always starts a word of its own, so a
-    text is counted by its pieces between such spaces, and every distinct piece is
-    encoded once. Texts longer than ``chunk`` characters go through chunks.
+    Its words never join across white space, so a text is counted by its runs of visible
+    characters, with the space before them, and every distinct run is encoded once.
+    Texts longer than ``chunk`` characters go through chunks.
     """
 
     def __init__(self, definition: str, chunk: int = CHUNK, overlap: int = OVERLAP):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        super().__init__(definition, rf"( ?[A-Za-zÀ-ÖØ-Þ{LETTERS}]+)([,.]?)")
         self.chunk, self.overlap = chunk, overlap
-        self.known: dict[str, int] = {}
-        self.border = re.compile(r"(?<=\S)(?= \S)")
-
-    def _lengths(self, pieces: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def _pieces(self, text: str) -> list[str]:
-        """``text`` cut before each single space that has visible characters on both sides."""
-        return self.border.split(text)
+        self.known = Remembered(lambda run: len(self.encode(run)))
+        visible, blank = r"[\S\x1c-\x1f]", r"[^\S\x1c-\x1f]"
+        self.runs = re.compile(f" ?{visible}+|{blank}+(?!{visible})|{blank}+")
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
-        short = [self._pieces(t) if len(t) <= self.chunk else [] for t in texts]
-        new = {p for p in set().union(*short) if p not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = set().union(*short)
-        if new:
-            pieces = list(new)
-            self.known.update(zip(pieces, self._lengths(pieces)))
-        return [sum(map(self.known.__getitem__, p)) if len(t) <= self.chunk else self.count_chunked(t) for t, p in zip(texts, short)]
+        # White space before a special token splits differently, so texts that may hold one are encoded whole.
+        return [
+            self.count_chunked(t) if len(t) > self.chunk or "<|" in t else sum(map(self.known.__getitem__, self.runs.findall(t)))
+            for t in texts
+        ]
 
-    def _encode(self, text: str):
+    def _chunk(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def count_chunked(self, text: str) -> int:
         """Number of tokens of ``text``, encoded ``chunk`` characters at a time."""
         total, start, end = 0, 0, min(self.chunk, len(text))
-        left, used = self._encode(text[start:end]), 0  # the first ``used`` tokens of left are counted already
+        left, used = self._chunk(text[start:end]), 0  # the first ``used`` tokens of left are counted already
         while end < len(text):
             overlap = self.overlap
             while True:
                 begin = max(start, end - overlap)
                 stop = min(len(text), begin + max(self.chunk, 2 * overlap))
                 if begin == start:  # no common border in the whole chunk: take both as one
-                    left, end = self._encode(text[start:stop]), stop
+                    left, end = self._chunk(text[start:stop]), stop
                     break
-                right = self._encode(text[begin:stop])
+                right = self._chunk(text[begin:stop])
                 splice = self._splice(text, left, start, right, begin, end)
                 if splice:
                     total += splice[0] - used

@@ -4,7 +4,8 @@ A store is a Parquet folder with one row per block of documents in ascending
 ``doc_id`` order. Spark's own writer commits the files, so a lost executor leaves no
 half-written block. A block holds
 
-* ``shard``, ``block``: its place in the whole order;
+* ``shard``: a range of ``doc_id``, numbered in ascending order;
+* ``before``: how many ids earlier blocks of its shard hold;
 * ``doc_ids``: ids of its documents;
 * ``ids``: the token ids of all its documents, little-endian, ``width`` bytes each;
 * ``low_bits``, ``low``, ``high``, ``marks``: where each document ends, see :class:`EliasFano`.
@@ -13,7 +14,6 @@ half-written block. A block holds
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +26,7 @@ from versus.llm.tokens import PieceEncoder, encoder
 
 # Token ids in a block, give or take one document.
 BLOCK = 1 << 20
-STORE_SCHEMA = "shard int, block int, doc_ids array<long>, width int, ids binary, low_bits int, low binary, high binary, marks array<int>"
+STORE_SCHEMA = "shard int, before long, doc_ids array<long>, width int, ids binary, low_bits int, low binary, high binary, marks array<int>"
 
 
 @dataclass
@@ -96,7 +96,7 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str)
         width = 2 if max(pieces.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         end = np.array([end_id], f"<u{width}").tobytes()
         for batch in slices(batches):
-            ids = [np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() + end for x in pieces.ids(batch.column("text").to_pylist())]
+            ids = [np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() + end for x in pieces.ids(batch.column("text").cast(pa.binary()).to_pylist())]
             places = np.array(batch.column("doc_id").fill_null(-(1 << 63)), np.float64)
             shard = np.searchsorted(borders, places, side="right").astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -105,31 +105,32 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str)
             )
 
     def blocks(batches):
-        number, held = count(), []
+        held: list = []
 
-        def block():
+        def block(before):
             width, sizes = held[0][2], [len(x[3]) for x in held]
             ends = EliasFano.encode(np.cumsum(sizes) // width)
             row = {
-                "shard": held[0][0], "block": next(number), "doc_ids": [x[1] for x in held], "width": width, "ids": b"".join(x[3] for x in held),
+                "shard": held[0][0], "before": before, "doc_ids": [x[1] for x in held], "width": width, "ids": b"".join(x[3] for x in held),
                 "low_bits": ends.low_bits, "low": ends.low, "high": ends.high, "marks": ends.marks.tolist(),
             }
             held.clear()
             return pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
-        size = 0
+        before = size = 0
         for batch in slices(batches, "ids"):
             for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "width", "ids"))):
                 if held and (size >= BLOCK or held[0][0] != row[0]):
-                    yield block()
-                    size = 0
+                    same = held[0][0] == row[0]
+                    yield block(before)
+                    before, size = before + size if same else 0, 0
                 held.append(row)
                 size += len(row[3]) // row[2]
         if held:
-            yield block()
+            yield block(before)
 
     arrow_schema = pa.schema([
-        ("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("width", pa.int32()), ("ids", pa.binary()),
+        ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("width", pa.int32()), ("ids", pa.binary()),
         ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()), ("marks", pa.list_(pa.int32())),
     ])
     encoded = docs.mapInArrow(encode, "shard int, doc_id long, width int, ids binary")
@@ -141,13 +142,10 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the store at ``path``: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens``, and ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers."""
     store = spark.read.schema(STORE_SCHEMA).parquet(path)
-    sizes = store.select("shard", "block", (F.length("ids") / F.col("width")).cast("long").alias("n"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))  # one row per shard
-    shards = shards.select("shard", F.coalesce(F.sum("n").over(before.orderBy("shard")), F.lit(0)).alias("shard_start"))
-    inside = F.coalesce(F.sum("n").over(before.partitionBy("shard").orderBy("block")), F.lit(0))
-    starts = sizes.select("shard", "block", inside.alias("inside")).join(shards, "shard")
-    starts = starts.select("shard", "block", (F.col("shard_start") + F.col("inside")).alias("first"))
+    sizes = store.groupBy("shard").agg(F.sum(F.length("ids") / F.col("width")).cast("long").alias("n"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per shard: as many as the writing job had partitions, whatever the number of documents.
+    starts = F.broadcast(sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
 
     def run(batches):
         for batch in slices(batches, "ids"):
@@ -158,8 +156,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}")
                 sums = [crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"]), pa.array(ends - starts), pa.array(sums, pa.int64())],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), pa.array(ends - starts), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return store.join(starts, ["shard", "block"]).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return store.join(starts, "shard").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -1,4 +1,4 @@
-"""Encoding texts with a stored tokenizer, each distinct piece of text once.
+"""Encoding texts with a stored tokenizer, each distinct word once.
 
 The file is read where the job starts and travels to the tasks as text, so the
 workers need no copy of it.
@@ -8,51 +8,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
-
-# Pieces remembered by one Python worker, across the tasks it runs.
-REMEMBERED = 1_500_000
-_ENCODERS: dict[tuple[type, str], PieceEncoder] = {}
-
-
-class PieceEncoder:
-    """Token ids of texts, for tokenizers that drop white space and never join words across a space.
-
-    Such a text's ids are those of its space-separated pieces, one after the
-    other, and most pieces occur again and again. ``ids`` returns each text's ids as
-    little-endian unsigned 32-bit integers in bytes.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.closing = re.compile(r"[a-z][,.]")
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces. One that ends in a letter and a comma or full stop is put together from both."""
-        split = {p for p in pieces if self.closing.fullmatch(p[-2:])}
-        plain = [p for p in (pieces - split) | {p[:-1] for p in split} | {",", "."} if p not in self.known]
-        self.known.update(zip(plain, self._encode(plain)))
-        self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in split)
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        parts = [(t or "").split(" ") for t in texts]
-        pieces = set().union(*parts)
-        new = {p for p in pieces if p not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = pieces
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+# Words remembered by one Python worker, across the tasks it runs. Common ones soon return after a clearance.
+REMEMBERED = 600_000
+LETTERS = "à-öø-ÿ"
+_ENCODERS: dict[tuple[type, str], object] = {}
 
 
 def encoder(kind: type, definition: str):
@@ -66,3 +27,73 @@ def read_definition(path: str) -> str:
     """The tokenizer definition stored in the JSON file at ``path``."""
     with open(path, encoding="utf-8") as file:
         return file.read()
+
+
+class Remembered(dict):
+    """A dictionary that finds what it lacks by calling ``find``."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        value = self[key] = self.find(key)
+        return value
+
+
+class WordEncoder:
+    """Token ids of words by a byte-level tokenizer, with a short way for plain ones.
+
+    A word that matches ``plain`` (letters, with a space before them or not, then perhaps a
+    comma or full stop) needs no normalising or splitting; the tokenizer's model gets it straight.
+    """
+
+    def __init__(self, definition: str, plain: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.plain = re.compile(plain)
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0xC0, 0x100))}
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ",", ".")}
+
+    def encode(self, word: str) -> list[int]:
+        """Ids of ``word``, the same as in an encoding of the word alone."""
+        match = self.plain.fullmatch(word)
+        if not match:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, mark = match.groups()
+        letters = letters.replace(" ", self.spelling[32]) if letters.isascii() else letters.translate(self.spelling)
+        return [t.id for t in self.model.tokenize(letters)] + self.marks[mark]
+
+
+class PieceEncoder(WordEncoder):
+    """Token ids of texts, for tokenizers that ignore case and drop white space.
+
+    Such a text's ids are those of its words, one after the other, and most words
+    occur again and again.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition, rf"([a-z{LETTERS}]+)([,.]?)")
+        self.known = Remembered(self._find)
+        self.closing = {ord(mark): array("I", self.marks[mark]).tobytes() for mark in (",", ".")}
+
+    def _find(self, word: bytes) -> bytes:
+        """Ids of a word that is not remembered; one that a comma or full stop closes is put together."""
+        if word.isalpha():
+            return array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        if word[-1] in self.closing and word[:-1].isalpha():
+            return self.known[word[:-1]] + self.closing[word[-1]]
+        return array("I", self.encode(word.decode())).tobytes()
+
+    def ids(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        # A special token has a case of its own, so texts that may hold one keep theirs.
+        words = ((t if b"<|" in t else t.lower()).split() if t else [] for t in texts)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
