@@ -135,7 +135,9 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str)
     ])
     encoded = docs.mapInArrow(encode, "shard int, doc_id long, width int, ids binary")
     ordered = encoded.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "ids")
-    ordered.mapInArrow(blocks, STORE_SCHEMA).write.option("compression", "zstd").parquet(path)
+    written = ordered.mapInArrow(blocks, STORE_SCHEMA).write
+    # Every block is different, so looking for repeated values would be in vain.
+    written.option("compression", "zstd").option("parquet.enable.dictionary", "false").parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

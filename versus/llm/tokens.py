@@ -11,7 +11,7 @@ import re
 from array import array
 
 # Words remembered by one Python worker, across the tasks it runs. Common ones soon return after a clearance.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 LETTERS = "à-öø-ÿ"
 _ENCODERS: dict[tuple[type, str], object] = {}
 
@@ -79,6 +79,7 @@ class PieceEncoder(WordEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition, rf"([a-z{LETTERS}]+)([,.]?)")
+        self.letters = re.compile(f"[a-z{LETTERS}]+")
         self.known = Remembered(self._find)
         self.closing = {ord(mark): array("I", self.marks[mark]).tobytes() for mark in (",", ".")}
 
@@ -86,14 +87,20 @@ class PieceEncoder(WordEncoder):
         """Ids of a word that is not remembered; one that a comma or full stop closes is put together."""
         if word.isalpha():
             return array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
-        if word[-1] in self.closing and word[:-1].isalpha():
+        if word[-1] in self.closing and (word[:-1].isalpha() or self.letters.fullmatch(word[:-1].decode())):
             return self.known[word[:-1]] + self.closing[word[-1]]
-        return array("I", self.encode(word.decode())).tobytes()
+        text = word.decode()
+        if self.letters.fullmatch(text):
+            return array("I", [t.id for t in self.model.tokenize(text.translate(self.spelling))]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        # A special token has a case of its own, so texts that may hold one keep theirs.
-        words = ((t if b"<|" in t else t.lower()).split() if t else [] for t in texts)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        # A special token has a case of its own, so texts that may hold one are encoded whole.
+        return [
+            array("I", self.tokenizer.encode(t.decode(), add_special_tokens=False).ids).tobytes() if t and b"<|" in t
+            else b"".join(map(self.known.__getitem__, (t or b"").lower().split()))
+            for t in texts
+        ]
