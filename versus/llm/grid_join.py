@@ -22,7 +22,6 @@ from versus.llm.tables import materialize
 
 DIMENSIONS = 8
 BLOCK = 1024
-LEAF = 128
 
 
 def _unit(values: list | None) -> np.ndarray | None:
@@ -67,8 +66,8 @@ def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return units.drop("unit"), distinct
 
 
-def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], width: float) -> DataFrame:
-    """Runs of up to ``BLOCK`` vectors of one label and size in grid order, with the box around their projections."""
+def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], width: float, most: int) -> DataFrame:
+    """Runs of up to ``most`` vectors of one label and size in grid order, with the box around their projections."""
 
     def project(batches):
         for batch in batches:
@@ -95,7 +94,7 @@ def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], width: float) -> D
 
         for batch in batches:
             for row in batch.to_pylist():
-                if held and (len(held) == BLOCK or (held[0]["label"], held[0]["size"]) != (row["label"], row["size"])):
+                if held and (len(held) == most or (held[0]["label"], held[0]["size"]) != (row["label"], row["size"])):
                     yield block()
                 held.append(row)
         if held:
@@ -110,8 +109,9 @@ def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], width: float) -> D
     return ordered.mapInArrow(cut, "block long, label string, size int, low array<double>, high array<double>, reps array<long>, copies array<long>, points binary, units binary")
 
 
-def _join_runs(a: dict, b: dict, threshold: float, width: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places in both runs of all vectors that link, by halving the runs and skipping distant halves."""
+def _join_runs(a: dict, b: dict, threshold: float, width: float, leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in both runs of all vectors that link, by halving the runs
+    down to ``leaf`` vectors and skipping distant halves."""
     pairs, found = [(0, len(a["units"]), 0, len(b["units"]))], []
     while pairs:
         i, j, k, m = pairs.pop()
@@ -119,7 +119,7 @@ def _join_runs(a: dict, b: dict, threshold: float, width: float) -> tuple[np.nda
         gap = np.maximum(0, np.maximum(p.min(0) - q.max(0), q.min(0) - p.max(0)))
         if gap @ gap > width * width:
             continue
-        if max(j - i, m - k) <= LEAF:
+        if max(j - i, m - k) <= leaf:
             x, y = np.nonzero(a["units"][i:j] @ b["units"][k:m].T >= threshold)
             found.append((x + i, y + k))
         elif j - i >= m - k:
@@ -131,7 +131,7 @@ def _join_runs(a: dict, b: dict, threshold: float, width: float) -> tuple[np.nda
     return tuple(np.concatenate([f[s] for f in found] or [np.zeros(0, np.int64)]) for s in (0, 1))
 
 
-def _links(blocks: DataFrame, threshold: float, width: float) -> DataFrame:
+def _links(blocks: DataFrame, threshold: float, width: float, leaf: int) -> DataFrame:
     """``node``, ``root`` and ``links``: per pair of blocks and vector, how many vectors it links with there,
     and the smallest vector that these links reach."""
     boxes = blocks.select("block", "label", "size", "low", "high")
@@ -157,7 +157,7 @@ def _links(blocks: DataFrame, threshold: float, width: float) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 a, b = side(row, ""), side(row, "2")
-                x, y = _join_runs(a, b, threshold, width)
+                x, y = _join_runs(a, b, threshold, width, leaf)
                 if row["block"] == row["other"]:
                     x, y = x[x < y], y[x < y]
                     ids, copies, shift = a["reps"], a["copies"], 0
@@ -175,7 +175,7 @@ def _links(blocks: DataFrame, threshold: float, width: float) -> DataFrame:
     return near.join(data, "block").join(other, "other").mapInArrow(run, "node long, root long, links long")
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, sample: int = 10_000) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, sample: int = 10_000, block: int = BLOCK) -> DataFrame:
     """Per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link if they have the same non-null ``label`` and a cosine of at least ``threshold`` in
@@ -183,13 +183,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, sample: int = 10_0
     ``vec_id`` that links reach, ``kept`` marks the row that has it. A vector links with nothing and is kept if
     it is null, empty or zero, or has a null or non-finite component, or if its label is null;
     vectors of different sizes never link. A row without ``vec_id`` has no links and no component.
-    Copies are compared once and counted in full; a row that repeats an id counts as a copy.
+    ``block`` vectors at most are compared at a time. Copies are compared once and counted in full; a row that repeats an id counts as a copy.
     """
     width = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
     rows, distinct = _distinct_vectors(vectors)
     distinct = materialize(distinct, "distinct-vectors")
-    blocks = materialize(_blocks(distinct, _principal_axes(distinct, sample), width), "vector-blocks")
-    links = materialize(_links(blocks, threshold, width), "vector-links")
+    blocks = materialize(_blocks(distinct, _principal_axes(distinct, sample), width, block), "vector-blocks")
+    links = materialize(_links(blocks, threshold, width, max(1, block // 8)), "vector-links")
     roots = connected_components(links, "node", "root").select(F.col("node").alias("rep"), "root")
     totals = links.groupBy(F.col("node").alias("rep")).agg(F.sum("links").alias("links"))
     found = distinct.select("label", "same", "rep", "copies").join(totals, "rep", "left").join(roots, "rep", "left")
