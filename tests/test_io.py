@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
 from versus.operators.clean import clean_roster
 from versus.operators.tags import build_catalog
 from versus.plans import allowlist as A
+from versus.plans import entities as E
+from versus.plans import requests as R
 from versus.plans import tags as T
 from versus.sources.roster import MissingColumnError, conform_schema, read_entities_csv
 from versus.sources.sinks import SamePathError, write_csv
@@ -90,3 +93,29 @@ def test_role_table_and_report_written(spark, tiny, workdir):
     roles = spark.read.parquet(os.path.join(out, "roles"))
     assert "role" in roles.columns and "trait1" in roles.columns
     assert spark.read.parquet(os.path.join(out, "tag_report")).count() == T.tag_report(spark, tiny).count()
+
+
+def test_jobs_write_their_tables_by_default(spark, tiny, workdir, monkeypatch):
+    monkeypatch.setattr("versus.session.scratch_root", lambda spark: workdir)
+    monkeypatch.setattr("versus.plans.tags.scratch_root", lambda spark: workdir)
+    cleaned = E.clean_roster(spark, tiny).count()
+    R.request_quality_report(spark, tiny).collect()
+    first = T.build_tag_catalog(spark, tiny).count()
+    assert T.build_tag_catalog(spark, tiny).count() == first
+    T.assign_roles(spark, tiny).count()
+    A.filter_allowed_tags(spark, tiny).count()
+    stored = lambda label: next(Path(workdir).glob(f"{label}-*"))
+    assert spark.read.parquet(str(stored("entities"))).count() == cleaned
+    reasons = {r["reason"] for r in spark.read.parquet(str(stored("quarantine"))).select("reason").distinct().collect()}
+    assert reasons and None not in reasons
+    assert {"roles", "tag_report"} <= {p.name for p in stored("roles").iterdir()}
+    assert "filtered_tags" in next(stored("filtered-tags").glob("part-*.csv")).read_text().splitlines()[0]
+
+
+def test_label_drift_counts_utc_days(spark, tiny):
+    want = sorted(map(tuple, R.request_label_drift(spark, tiny).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, R.request_label_drift(spark, tiny).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

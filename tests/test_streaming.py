@@ -122,3 +122,12 @@ def test_replayed_batch_is_read_once(spark, workdir):
     snap = os.path.join(workdir, "snapshot")
     sinks.compact(spark, out, ["k"], "k long, v long", snap)
     assert sorted(map(tuple, spark.read.parquet(snap).collect())) == [(1, 6), (2, 7)]
+
+
+def test_unfinished_attempt_is_ignored(spark, workdir):
+    # Made-up rows; an attempt without its success marker stands for a crash during the commit.
+    out = os.path.join(workdir, "log")
+    sinks.batch_writer(out)(spark.createDataFrame([(1, 5), (2, 7)], "k long, v long"), 0)
+    broken = f"{out}/{sinks.BATCH}=0/{sinks.ATTEMPT}=a0"
+    spark.createDataFrame([(1, 5)], "k long, v long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    assert sorted(map(tuple, sinks.read_upserted(spark, out, ["k"], "k long, v long").collect())) == [(1, 5), (2, 7)]

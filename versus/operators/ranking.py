@@ -27,7 +27,7 @@ STAT_WEIGHTS = (0.8, 1.0, 0.9, 1.0, 0.9, 1.2)
 WIN_WEIGHTS = (0.6, 0.4)
 # Final score: 0.7·win_rate + 0.3·stat_score.
 SCORE_WEIGHTS = (0.7, 0.3)
-# Members per score band in the counting sort of exact_win_rates.
+# Members and thresholds per score band in the counting sort of exact_win_rates.
 BAND_ROWS = 200_000
 # The win rule solved for b's score: s_b < s_a + (0.6 / 0.4)·advantage, with 0.6 / 0.4 = 1.5.
 THRESHOLD_SLOPE = 1.5
@@ -118,8 +118,8 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     union = data.unionByName(queries.select("g", "v", F.lit(0).alias("kind"), "entity_id", "own", "adv"))
     # Equal-frequency bands over members and query thresholds together bound the size of each
     # partition of the counting sort, including thresholds shifted beyond every member's score.
-    bands = max(1, min(4096, n // BAND_ROWS))
-    cuts = sorted(set(union.approxQuantile("v", [i / bands for i in range(1, bands)], 0.001))) if bands > 1 else []
+    bands = 1 + n * (m + 1) // BAND_ROWS
+    cuts = sorted(set(union.approxQuantile("v", [i / bands for i in range(1, bands)], 0.1 / bands))) if bands > 1 else []
     union = _with_band(union, cuts)
 
     # Members of combo g in bands strictly below each band: a dense (g, band) table.

@@ -22,20 +22,6 @@ STATS = ("hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 # Weighted vote: 0.6·advantage + 0.3·sign(differential) + 0.1·(±1 by speed) > 0.
 VOTE_WEIGHTS = (0.6, 0.3, 0.1)
 
-# Largest chart, in rows, that is broadcast; a bigger one is joined by shuffle.
-MAX_BROADCAST_CHART_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting at most ``max_rows + 1`` rows is cheap for a dimension and proves
-    the size bound before anything is shipped to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def affinity_maps(affinity: DataFrame) -> DataFrame:
     """``(src, to)``: per attacking category, a map from defending category to factor.
@@ -45,7 +31,7 @@ def affinity_maps(affinity: DataFrame) -> DataFrame:
     chart = affinity.select("src", "dst", F.col("factor").cast("double").alias("factor"))
     chart = chart.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).dropDuplicates(["src", "dst"])
     maps = chart.groupBy("src").agg(F.map_from_entries(F.collect_list(F.struct("dst", "factor"))).alias("to"))
-    return bounded_broadcast(maps, MAX_BROADCAST_CHART_ROWS)
+    return maps
 
 
 def _factor(to_map: Column, dst: Column) -> Column:

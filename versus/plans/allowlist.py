@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from versus.operators import allowlist
 from versus.plans.common import cleaned, entities
+from versus.session import scratch_path
 from versus.sources.sinks import write_csv
 from versus.sources.tables import read_allow_docs, table_path
 
@@ -22,13 +23,12 @@ def read_allowlist(spark: SparkSession, base: str) -> DataFrame:
 def filter_allowed_tags(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Each cleaned roster row with only its allowed tags kept, as ``filtered_tags``.
 
-    With ``output`` every cleaned column plus ``filtered_tags`` is exported as CSV
-    with a header; the export refuses to write over the roster's own path.
+    Every cleaned column plus ``filtered_tags`` is exported as CSV with a header to ``output``,
+    or to a new folder below the scratch root; the export refuses to write over the roster's own path.
     """
     rows = cleaned(spark, base)
     filtered = allowlist.filter_allowed(rows, _docs(spark, base))
-    if output:
-        write_csv(filtered, output, input_path=table_path(base, "roster"))
+    write_csv(filtered, output or scratch_path(spark, "filtered-tags"), input_path=table_path(base, "roster"))
     return filtered.select("entity_id", "name", "tags", "filtered_tags")
 
 

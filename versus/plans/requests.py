@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from versus.operators import evaluation, fuzzy, pairs
 from versus.operators.scoring import DIFFERENTIAL_WEIGHTS_3, differential, vote_label
 from versus.plans.common import entities, labelled_request_pairs
+from versus.session import scratch_path
 from versus.sources.sinks import write_parquet
 from versus.sources.tables import read_requests
 
@@ -51,12 +52,12 @@ def quarantine_requests(resolved: DataFrame) -> DataFrame:
 def request_quality_report(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Per channel: rows, distinct requests, redeliveries, missing/unknown names, self pairs, late arrivals.
 
-    With ``quarantine`` the unresolvable requests are written there with their reason.
+    The unresolvable requests are written with their reason to ``quarantine``, or to a new
+    folder below the scratch root.
     """
     raw = read_requests(spark, base)
     resolved = pairs.resolve_requests(raw, entities(spark, base), keep=("b_name", "ingested_at"))
-    if quarantine:
-        write_parquet(quarantine_requests(resolved), quarantine)
+    write_parquet(quarantine_requests(resolved), quarantine or scratch_path(spark, "quarantine"))
     late = F.col("ingested_at") > F.col("submitted_at") + F.expr("INTERVAL 1 HOUR")
     per_channel = resolved.groupBy("channel").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -168,6 +169,6 @@ def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
 def request_label_drift(spark: SparkSession, base: str) -> DataFrame:
     """Per channel and UTC day of submission: resolved request pairs, first-side wins and their share."""
     lp = labelled_request_pairs(spark, base, keep=("channel", "submitted_at"))
-    day = F.to_date(F.col("submitted_at")).alias("day")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int")).alias("day")
     agg = lp.groupBy("channel", day).agg(F.count(F.lit(1)).alias("pairs"), F.sum("label").cast("long").alias("wins"))
     return agg.select("channel", "day", "pairs", "wins", (F.col("wins") / F.col("pairs")).alias("win_share"))

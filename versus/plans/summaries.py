@@ -41,7 +41,7 @@ def entity_scorecard(spark: SparkSession, base: str) -> DataFrame:
     everyone = entities(spark, base)
     ents = everyone.select("entity_id", "name")
     ranked = entity_jobs.rank_entities_exact(spark, base, ents=everyone).select("entity_id", "rank", "score")
-    roles = tag_jobs.assign_roles(spark, base, ents=everyone).select("entity_id", "role")
+    roles = tag_jobs.entity_roles(spark, base, ents=everyone).select("entity_id", "role")
     demand = request_jobs.request_win_rates(spark, base, ents=everyone).select(
         F.col("a_id").alias("entity_id"), F.col("pairs").alias("requests"), "win_rate"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from versus.operators import tags
 from versus.operators.ordinals import dense_ordinal
 from versus.operators.scoring import effectiveness
 from versus.plans.common import cleaned, entities, maps
+from versus.session import scratch_path, scratch_root
 from versus.sources.sinks import write_parquet, write_reports
 from versus.sources.tables import read_tag_docs
 
@@ -23,6 +25,9 @@ def catalog(spark: SparkSession, base: str) -> DataFrame:
     return tags.build_catalog(read_tag_docs(spark, base))
 
 
+ROLE_COLUMNS = ("entity_id", "name", "cat1", "cat2", "tags", *tags.CATEGORIES, "role")
+
+
 def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -44,15 +49,18 @@ def store_catalog(spark: SparkSession, built: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def catalog_folder(spark: SparkSession, base: str) -> str:
+    """Where the catalog of one folder of inputs is stored unless a job says otherwise."""
+    return f"{scratch_root(spark)}/catalogs/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def build_tag_catalog(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """One verdict per slug from the stored lookups, first verdict winning, found or not.
 
-    With ``output`` the catalog is merged into the table stored there.
+    The catalog is merged into the table stored at ``output``, or in these inputs' folder
+    below the scratch root, and returned from there.
     """
-    built = catalog(spark, base)
-    if output:
-        return store_catalog(spark, built, output)
-    return built
+    return store_catalog(spark, catalog(spark, base), output or catalog_folder(spark, base))
 
 
 def tag_catalog_as_of(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -90,28 +98,29 @@ def categorize_tags(spark: SparkSession, base: str) -> DataFrame:
     return tags.categorize(catalog(spark, base))
 
 
-def assign_roles(spark: SparkSession, base: str, output: str | None = None, catalog_path: str | None = None,
-                 ents: DataFrame | None = None) -> DataFrame:
+def assign_roles(spark: SparkSession, base: str, output: str | None = None, catalog_path: str | None = None) -> DataFrame:
     """Each entity's six category flags and its role.
 
-    With ``output`` the role table (every entity column plus role) and the tag
-    report are written below it; with ``catalog_path`` the catalog used is merged
-    into the stored one (existing entries win) and read back from there.
+    The role table (every entity column plus role) and the tag report are written below
+    ``output``, or below a new folder in the scratch root. The catalog used is merged into the
+    one stored at ``catalog_path`` (existing entries win), or where :func:`build_tag_catalog` keeps it.
     """
-    ents = ents if ents is not None else entities(spark, base)
-    used = catalog(spark, base)
-    if catalog_path:
-        used = store_catalog(spark, used, catalog_path)
+    ents = entities(spark, base)
+    used = store_catalog(spark, catalog(spark, base), catalog_path or catalog_folder(spark, base))
     roles = tags.assign_roles(ents, used)
-    if output:
-        report = tags.tag_report(tags.verify_tags(tags.tag_vocabulary(ents), used))
-        write_reports(roles.drop(*tags.CATEGORIES), report, output)
-    return roles.select("entity_id", "name", "cat1", "cat2", "tags", *tags.CATEGORIES, "role")
+    report = tags.tag_report(tags.verify_tags(tags.tag_vocabulary(ents), used))
+    write_reports(roles.drop(*tags.CATEGORIES), report, output or scratch_path(spark, "roles"))
+    return roles.select(*ROLE_COLUMNS)
+
+
+def entity_roles(spark: SparkSession, base: str, ents: DataFrame | None = None) -> DataFrame:
+    """Each entity's six category flags and its role, by the catalog of the stored lookups; writes nothing."""
+    return tags.assign_roles(ents if ents is not None else entities(spark, base), catalog(spark, base)).select(*ROLE_COLUMNS)
 
 
 def role_counts(spark: SparkSession, base: str) -> DataFrame:
     """Entities per role, all seven roles listed."""
-    roles = assign_roles(spark, base)
+    roles = entity_roles(spark, base)
     counts = roles.groupBy("role").agg(F.count(F.lit(1)).alias("entities"))
     names = spark.createDataFrame([(r,) for r in tags.ROLES], "role string")
     return names.join(counts, "role", "left").select("role", F.coalesce(F.col("entities"), F.lit(0)).cast("long").alias("entities"))
@@ -119,7 +128,7 @@ def role_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def roles_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Entities per (primary category, role) and their share of the category."""
-    roles = assign_roles(spark, base)
+    roles = entity_roles(spark, base)
     counts = roles.groupBy("cat1", "role").agg(F.count(F.lit(1)).alias("entities"))
     # After the aggregate a category holds at most seven rows, so this window is small.
     per_cat = F.sum("entities").over(Window.partitionBy("cat1"))

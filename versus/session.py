@@ -8,6 +8,7 @@ below ``spark.sql.warehouse.dir``, so what one session saves the next one finds.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,8 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     This is ``spark.checkpoint.dir``; a session without that setting uses the
-    folder ``_scratch`` below ``spark.sql.warehouse.dir``, recorded in the session
-    so that later calls agree.
+    folder it was given by ``setCheckpointDir``, or else ``_scratch`` below
+    ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -46,10 +47,9 @@ def scratch_root(spark: SparkSession) -> str:
     except Exception:  # a remote session has no local context; its server reads the setting
         sc = None
     if not root and sc is not None and sc.getCheckpointDir():
-        root = sc.getCheckpointDir()
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))  # Spark adds a folder of its own for each session
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +35,24 @@ def batch_writer(path: str):
     return write
 
 
+def _finished_attempts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the attempts below ``path`` that were committed: those with Spark's success marker."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """One committed attempt per stored micro-batch (optionally only batches before
+    """One finished attempt per stored micro-batch (optionally only batches before
     ``before``), without the attempt column; None if nothing is stored."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    chosen: dict[int, str] = {}
+    for attempt in sorted(_finished_attempts(spark, path)):
+        batch = int(attempt.rsplit(f"/{BATCH}=", 1)[1].split("/")[0])
+        if before is None or batch < before:
+            chosen.setdefault(batch, attempt)
+    if not chosen:
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return df.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
+    return spark.read.option("basePath", path).parquet(*chosen.values()).drop(ATTEMPT)
 
 
 def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
