@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from versus.operators import allowlist
+from versus.operators.pairs import resolve_requests
 from versus.plans.common import cleaned, entities
 from versus.session import scratch_path
 from versus.sources.sinks import write_csv
-from versus.sources.tables import read_allow_docs, table_path
+from versus.sources.tables import read_allow_docs, read_requests, table_path
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:
@@ -41,3 +43,17 @@ def allowlist_coverage(spark: SparkSession, base: str, ents: DataFrame | None =
 def allowlist_violations(spark: SparkSession, base: str) -> DataFrame:
     """Per entity with an allow-list: carried tags it does not allow, with counts."""
     return allowlist.violations(entities(spark, base), _docs(spark, base))
+
+
+def allowlist_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Per entity: its deciding allow-list document, its latest request, and the document's age in days by then."""
+    ents = entities(spark, base)
+    documents = read_allow_docs(spark, base).groupBy("species_key").agg(
+        F.max_by(F.struct("http_status", "fetched_at"), F.struct("fetched_at", "doc_id")).alias("d")
+    )
+    resolved = resolve_requests(read_requests(spark, base), ents)
+    sides = resolved.select("a_id", "submitted_at").union(resolved.select("b_id", "submitted_at"))
+    latest = sides.where("a_id is not null").groupBy(F.col("a_id").alias("entity_id")).agg(F.max("submitted_at").alias("last_request"))
+    joined = ents.select("entity_id", "name").join(documents, F.col("name") == F.col("species_key"), "left").join(latest, "entity_id", "left")
+    age = (F.unix_micros("last_request") - F.unix_micros("d.fetched_at")) / F.lit(86400e6)
+    return joined.select("entity_id", "name", F.col("d.http_status").alias("doc_status"), F.col("d.fetched_at").alias("fetched_at"), "last_request", age.alias("age_days"))

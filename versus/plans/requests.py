@@ -172,3 +172,21 @@ def request_label_drift(spark: SparkSession, base: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int")).alias("day")
     agg = lp.groupBy("channel", day).agg(F.count(F.lit(1)).alias("pairs"), F.sum("label").cast("long").alias("wins"))
     return agg.select("channel", "day", "pairs", "wins", (F.col("wins") / F.col("pairs")).alias("win_share"))
+
+
+def unresolved_name_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Requested names that match no entity, grouped by the entity they most resemble, with counts.
+
+    A request that carries two names of a group counts once. Names without a suggestion form one group.
+    """
+    ents = entities(spark, base)
+    carried = _unknown_keys(resolve_requests(spark, base, ents)).checkpoint(eager=True)
+    per_name = carried.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    found = fuzzy.suggest(per_name.select("key"), ents.select("name")).select("key", "suggestion").checkpoint(eager=True)
+    names = found.join(per_name, "key").groupBy("suggestion").agg(
+        F.count(F.lit(1)).alias("spellings"), F.min(F.struct((-F.col("n")).alias("n"), "key")).alias("top")
+    )
+    requests = carried.join(found, "key").select("suggestion", "request_id").distinct().groupBy("suggestion").agg(F.count(F.lit(1)).alias("requests"))
+    requests = requests.withColumnRenamed("suggestion", "_s")
+    joined = names.join(requests, F.col("suggestion").eqNullSafe(F.col("_s"))).join(ents.select("entity_id", "name"), F.col("suggestion") == F.col("name"), "left")
+    return joined.select("suggestion", "entity_id", "spellings", "requests", F.col("top.key").alias("top_spelling"), (-F.col("top.n")).alias("top_requests"))
