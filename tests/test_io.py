@@ -1,11 +1,14 @@
 """Sources and sinks: spreadsheet CSV, header checks, CSV export, stored catalog, reports."""
 
+import csv
 import datetime as dt
 import os
 from pathlib import Path
 
 import pytest
 
+from versus.plans import entities as entity_plans
+from versus.sources import roster
 from versus.operators.clean import clean_roster
 from versus.operators.tags import build_catalog
 from versus.plans import allowlist as A
@@ -119,3 +122,21 @@ def test_label_drift_counts_utc_days(spark, tiny):
         assert sorted(map(tuple, R.request_label_drift(spark, tiny).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_export_loads_awkward_cells_unchanged(spark, workdir):
+    """Made-up cells with commas, quotes, backslashes, tabs, line breaks and blanks at their ends."""
+    cells = ['a, "b"', "back\\slash\\", "tab\there", "two\nlines", "  blanks  ", 'é"', "", None]
+    header = [*reversed(roster.RAW_COLUMNS), "Extra"]
+    lines = [dict.fromkeys(header) | {"entity_index": str(i), "species": f" Name{i} ", "moves": c, "hp": "07"} for i, c in enumerate(cells)]
+    with open(f"{workdir}/export.csv", "w", encoding="latin-1", newline="") as f:
+        writer = csv.DictWriter(f, header)
+        writer.writeheader()
+        writer.writerows(lines)
+    loaded = {r["entity_id"]: r for r in entity_plans.load_csv_export(spark, f"{workdir}/export.csv", output=f"{workdir}/out").collect()}
+    assert [loaded[i]["tags"] for i in range(len(cells))] == [*cells[:-2], "Unknown", "Unknown"]
+    assert all(r["name"] == f"name{i}" and r["hp"] == 7 for i, r in loaded.items())
+    with open(f"{workdir}/short.csv", "w") as f:
+        f.write("Index,Species\n1,x\n")
+    with pytest.raises(roster.MissingColumnError, match="type1"):
+        entity_plans.load_csv_export(spark, f"{workdir}/short.csv")

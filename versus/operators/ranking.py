@@ -1,12 +1,12 @@
 """Stat scores, win rates and rankings of entities.
 
 ``exact_win_rates`` compares every entity with every other one without forming
-the n² pairs. Whether a beats b depends on b only through b's category combo
-(cat1, cat2) and stat score: a beats b iff s_b < s_a + 1.5·advantage(a, b),
-and the advantage is fixed per pair of combos. So each entity asks, for each
-combo G present, "how many members of G score below my threshold for G?".
-Those n·m counting queries (m = number of combos) are answered by one sort:
-queries and members are unioned, partitioned by (combo, score band) and
+the n² pairs. Whether a beats b depends on b only through b's category case
+(see :func:`category_cases`) and stat score: a beats b iff s_b < s_a + 1.5·advantage(a, b),
+and the advantage is fixed per pair of cases. So each entity asks, for each
+case G present, "how many members of G score below my threshold for G?".
+Those n·m counting queries (m = number of cases) are answered by one sort:
+queries and members are unioned, partitioned by (case, score band) and
 ordered by value, and a running count of members gives each query's answer;
 per-band prefix counts complete it. The work is O(n·m log n) instead of O(n²).
 """
@@ -79,10 +79,37 @@ def sampled_win_rates(scored: DataFrame, opponents: DataFrame, maps: DataFrame)
     return pairs.groupBy(F.col("a_id").alias("entity_id")).agg(F.avg(won.cast("double")).alias("win_rate"))
 
 
-def _combos(scored: DataFrame) -> DataFrame:
-    """Distinct (cat1, cat2) combos with a dense id ``g``."""
-    distinct = scored.select("cat1", "cat2").distinct()
-    return dense_ordinal(distinct, [F.col("cat1").asc_nulls_first(), F.col("cat2").asc_nulls_first()], name="g")
+def category_cases(scored: DataFrame, maps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The category pairs present as ``(cat1, cat2, g)``, and the advantage between cases as ``(ga, gb, adv)``.
+
+    A case ``g`` is what the chart can tell apart: categories that it lacks all act alike, and the
+    order of the two does not matter. So the number of cases depends on the chart alone, however
+    many spellings the entities carry.
+    """
+    known = maps.select(F.explode(F.concat(F.array("src"), F.map_keys("to"))).alias("k")).distinct()
+    present = scored.select("cat1", "cat2").distinct()
+    for i in "12":
+        k = known.select(F.col("k").alias(f"_k{i}"))
+        present = present.join(k, F.col(f"cat{i}") == F.col(f"_k{i}"), "left")
+    both = F.sort_array(F.array("_k1", "_k2"))
+    present = present.select("cat1", "cat2", both[0].alias("_lo"), both[1].alias("_hi")).checkpoint(eager=True)
+    order = [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()]
+    cases = dense_ordinal(present.select(F.col("_lo").alias("lo"), F.col("_hi").alias("hi")).distinct(), order, name="g").checkpoint(eager=True)
+    same = F.col("_lo").eqNullSafe(F.col("lo")) & F.col("_hi").eqNullSafe(F.col("hi"))
+    codes = present.join(cases, same).select("cat1", "cat2", "g")
+
+    # Every ordered pair of cases: at most a few hundred squared, whatever the number of entities.
+    a = cases.select(F.col("g").alias("ga"), F.col("lo").alias("a_cat1"), F.col("hi").alias("a_cat2"))
+    b = cases.select(F.col("g").alias("gb"), F.col("lo").alias("b_cat1"), F.col("hi").alias("b_cat2"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cases.count() - 1).cast("long"))).alias("gb")
+    grid = with_product(a.select("*", others).join(b, "gb"), maps)
+    return codes, grid.select("ga", "gb", advantage(F.col("product")).alias("adv")).checkpoint(eager=True)
+
+
+def with_case(scored: DataFrame, codes: DataFrame) -> DataFrame:
+    """``scored`` with the case ``g`` of its two categories."""
+    c = codes.select("g", F.col("cat1").alias("_c1"), F.col("cat2").alias("_c2"))
+    return scored.join(c, F.col("cat1").eqNullSafe(F.col("_c1")) & F.col("cat2").eqNullSafe(F.col("_c2"))).drop("_c1", "_c2")
 
 
 def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
@@ -93,19 +120,11 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     n = scored.count()
     if n == 0:
         return scored.sparkSession.createDataFrame([], "entity_id long, win_rate double")
-    combos = _combos(scored)
-    m = combos.count()
-    # Every ordered pair of combos with its advantage: m² rows, m = distinct (cat1, cat2).
-    ca = combos.select(F.col("g").alias("ga"), F.col("cat1").alias("a_cat1"), F.col("cat2").alias("a_cat2"))
-    cb = combos.select(F.col("g").alias("gb"), F.col("cat1").alias("b_cat1"), F.col("cat2").alias("b_cat2"))
-    grid = ca.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))).alias("gb")).join(cb, "gb")
-    grid = with_product(grid, maps).select("ga", "gb", advantage(F.col("product")).alias("adv"))
-
-    c = combos.select(F.col("g"), F.col("cat1").alias("_c1"), F.col("cat2").alias("_c2"))
-    members = scored.join(c, scored["cat1"].eqNullSafe(c["_c1"]) & scored["cat2"].eqNullSafe(c["_c2"])).select(
-        "entity_id", "g", F.col("stat_score").alias("s")
-    )
-    # One counting query per (entity, combo): members of the combo scoring below t.
+    codes, grid = category_cases(scored, maps)
+    members = with_case(scored, codes).select("entity_id", "g", F.col("stat_score").alias("s"))
+    cases = grid.select(F.col("ga").alias("g")).distinct()
+    m = cases.count()
+    # One counting query per (entity, case): members of the case scoring below t.
     queries = members.select("entity_id", F.col("g").alias("ga"), F.col("s").alias("sa")).join(grid, "ga").select(
         "entity_id", F.col("gb").alias("g"), F.col("ga").alias("own"), "adv",
         (F.col("sa") + F.lit(THRESHOLD_SLOPE) * F.col("adv")).alias("v"),
@@ -122,9 +141,9 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     cuts = sorted(set(union.approxQuantile("v", [i / bands for i in range(1, bands)], 0.1 / bands))) if bands > 1 else []
     union = _with_band(union, cuts)
 
-    # Members of combo g in bands strictly below each band: a dense (g, band) table.
+    # Members of case g in bands strictly below each band: a dense (g, band) table.
     per_band = union.where(F.col("kind") == 1).groupBy("g", "band").agg(F.count(F.lit(1)).alias("_c"))
-    dense = combos.select("g", F.explode(F.sequence(F.lit(0), F.lit(len(cuts)))).alias("band"))
+    dense = cases.select("g", F.explode(F.sequence(F.lit(0), F.lit(len(cuts)))).alias("band"))
     lower = Window.partitionBy("g").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     below = dense.join(per_band, ["g", "band"], "left").select(
         "g", "band", F.coalesce(F.sum(F.coalesce(F.col("_c"), F.lit(0))).over(lower), F.lit(0)).alias("_below")
@@ -135,7 +154,7 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     run = Window.partitionBy("g", "band").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
     counted = union.select("*", F.sum("kind").over(run).alias("_within")).where(F.col("kind") == 0)
     counted = counted.join(below, ["g", "band"], "left")
-    # An entity sits in its own combo and would "beat itself" exactly when adv(own, own) > 0.
+    # An entity sits in its own case and would "beat itself" exactly when adv(own, own) > 0.
     itself = F.when((F.col("g") == F.col("own")) & (F.col("adv") > 0), 1).otherwise(0)
     beaten = F.coalesce(F.col("_below"), F.lit(0)) + F.col("_within") - itself
     wins = counted.groupBy("entity_id").agg(F.sum(beaten).alias("wins"))
@@ -143,6 +162,43 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     return wins.select("entity_id", rate.alias("win_rate"))
 
 
+def best_counters(scored: DataFrame, maps: DataFrame, k: int = 5, decimals: int = 9) -> DataFrame:
+    """The ``k`` entities that beat each entity by the widest margin.
+
+    Returns ``(entity_id, name, rank, counter_id, counter_name, advantage, margin)``. Margins are
+    compared rounded to ``decimals``, ties go to the smaller ``counter_id``. Against one case of
+    categories, the best counters are the same for all its members but for the member itself, so
+    the k + 1 best are found per case (with all that could tie with the last) and only those meet
+    the entities.
+    """
+    if scored.isEmpty():
+        return scored.sparkSession.createDataFrame([], "entity_id long, name string, rank long, counter_id long, counter_name string, advantage double, margin double")
+    w_adv, w_stat = WIN_WEIGHTS
+    slack = 3 * 10.0**-decimals
+    codes, grid = category_cases(scored, maps)
+    members = with_case(scored, codes).select("entity_id", "name", "g", F.col("stat_score").alias("s"))
+
+    def leaders(rows: DataFrame, by: str, value: str) -> DataFrame:
+        """Per ``by``, the k + 1 rows with the highest ``value`` and those within ``slack`` of the last."""
+        order = Window.partitionBy(by).orderBy(F.col(value).desc(), "entity_id")
+        last = rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k + 1)
+        last = last.groupBy(F.col(by).alias("_by")).agg(F.min(value).alias("_last"))
+        return rows.join(last, F.col(by) == F.col("_by")).where(F.col(value) >= F.col("_last") - slack).drop("_by", "_last")
+
+    # Of equal scores in one case only the k + 1 smallest ids can place.
+    equal = Window.partitionBy("g", "s").orderBy("entity_id")
+    distinct = members.withColumn("_r", F.row_number().over(equal)).where(F.col("_r") <= k + 1).drop("_r")
+    best = leaders(distinct, "g", "s").withColumnRenamed("g", "ga").join(grid, "ga")
+    best = leaders(best.withColumn("v", F.lit(w_adv) * F.col("adv") + F.lit(w_stat) * F.col("s")), "gb", "v")
+    best = best.select(F.col("gb").alias("g"), F.col("entity_id").alias("counter_id"), F.col("name").alias("counter_name"), F.col("s").alias("_cs"), F.col("adv").alias("advantage"))
+
+    margin = F.lit(w_adv) * F.col("advantage") + F.lit(w_stat) * (F.col("_cs") - F.col("s"))
+    met = members.join(best, "g").where(F.col("entity_id") != F.col("counter_id")).withColumn("margin", margin).where("margin > 0")
+    order = Window.partitionBy("entity_id").orderBy(F.round("margin", decimals).desc(), "counter_id")
+    ranked = met.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+    return ranked.select("entity_id", "name", "rank", "counter_id", "counter_name", "advantage", "margin")
+
+
 def _with_band(df: DataFrame, cuts: list[float]) -> DataFrame:
     """``df`` with ``band``: the number of cut points at or below ``v`` (a JVM binary search)."""
     if not cuts:

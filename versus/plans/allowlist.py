@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versus.operators import allowlist
+from versus.operators import allowlist, impact
 from versus.operators.pairs import resolve_requests
 from versus.plans.common import cleaned, entities
+from versus.plans.tags import catalog
 from versus.session import scratch_path
 from versus.sources.sinks import write_csv
-from versus.sources.tables import read_allow_docs, read_requests, table_path
+from versus.sources.tables import read_affinity, read_allow_docs, read_requests, table_path
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:
@@ -57,3 +58,8 @@ def allowlist_staleness(spark: SparkSession, base: str) -> DataFrame:
     joined = ents.select("entity_id", "name").join(documents, F.col("name") == F.col("species_key"), "left").join(latest, "entity_id", "left")
     age = (F.unix_micros("last_request") - F.unix_micros("d.fetched_at")) / F.lit(86400e6)
     return joined.select("entity_id", "name", F.col("d.http_status").alias("doc_status"), F.col("d.fetched_at").alias("fetched_at"), "last_request", age.alias("age_days"))
+
+
+def best_loadout(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """For every entity, the k tags its allow-list permits that hit hardest on average, and whether it carries them."""
+    return impact.best_loadout(entities(spark, base), read_allowlist(spark, base), catalog(spark, base), read_affinity(spark, base), k=k)

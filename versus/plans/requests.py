@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versus.operators import evaluation, fuzzy, pairs
+from versus.operators.models import strengths
 from versus.operators.scoring import DIFFERENTIAL_WEIGHTS_3, differential, vote_label
 from versus.plans.common import entities, labelled_request_pairs
 from versus.session import scratch_path
@@ -190,3 +191,18 @@ def unresolved_name_clusters(spark: SparkSession, base: str) -> DataFrame:
     requests = requests.withColumnRenamed("suggestion", "_s")
     joined = names.join(requests, F.col("suggestion").eqNullSafe(F.col("_s"))).join(ents.select("entity_id", "name"), F.col("suggestion") == F.col("name"), "left")
     return joined.select("suggestion", "entity_id", "spellings", "requests", F.col("top.key").alias("top_spelling"), (-F.col("top.n")).alias("top_requests"))
+
+
+def strength_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Per requested entity: its matches, its wins by the rule label, and a strength that weighs how strong its opponents were."""
+    ents = entities(spark, base)
+    lp = labelled_request_pairs(spark, base, ents=ents).where(F.col("a_id") != F.col("b_id"))
+    won = F.col("label") == 1
+    results = lp.groupBy(F.when(won, F.col("a_id")).otherwise(F.col("b_id")).alias("winner_id"), F.when(won, F.col("b_id")).otherwise(F.col("a_id")).alias("loser_id"))
+    results = results.agg(F.count(F.lit(1)).alias("matches")).checkpoint(eager=True)
+    sides = results.select(F.col("winner_id").alias("entity_id"), "matches", F.col("matches").alias("wins")).union(
+        results.select("loser_id", "matches", F.lit(0).cast("long"))
+    )
+    played = sides.groupBy("entity_id").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
+    named = played.join(ents.select("entity_id", "name"), "entity_id")
+    return named.join(strengths(results), "entity_id").select("entity_id", "name", "matches", "wins", "strength")

@@ -63,6 +63,9 @@ def conform_schema(df: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> Da
 def read_entities_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Read a spreadsheet export: Latin-1 CSV with a header, every cell as text.
 
+    ``path`` is one file or a folder of them. Quoted cells may hold line breaks, so a file is
+    read by one task; cells come through unchanged, blanks at their ends included.
+
     The index column is read as a long; missing-word handling and typing happen
     in :func:`versus.operators.clean.clean_roster`, as for stored tables.
     """
@@ -70,7 +73,7 @@ def read_entities_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
-        .option("inferSchema", False)
+        .option("multiLine", True)
         .csv(path)
     )
     conformed = conform_schema(raw)
