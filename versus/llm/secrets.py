@@ -145,7 +145,7 @@ def _scan(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             texts = batch.column("text")
             # A fast test of whole columns finds the few texts worth a closer look.
-            likely = pc.or_(pc.match_substring_regex(texts, f"(?i){ASSIGN}"), pc.match_substring_regex(texts, "[0-9]"))
+            likely = pc.or_(pc.match_substring_regex(texts, f"(?i){ASSIGN}"), pc.match_substring_regex(texts, f"[0-9]|{ACCESS}|{HEX}"))
             found = [spans(t.as_py()) if hit else [] for t, hit in zip(texts, likely.to_pylist())]
             rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in x] for x in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(SPAN))], names=["doc_id", "found"])
