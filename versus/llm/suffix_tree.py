@@ -115,11 +115,11 @@ class SuffixTree:
         return np.add.reduceat(gains, starts[:-1]) if len(words) else np.zeros(0)
 
 
-def learn_suffix_tree(docs: DataFrame, rarest: float = 1e-5, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
+def learn_suffix_tree(docs: DataFrame, rarest: float = 0.15, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
     """Learn from every text of ``docs``.
 
-    A context is kept if it makes up at least the share ``rarest`` of all
-    positions, which bounds the tree by ``DEPTH / rarest`` states, and if its
+    A context is kept if it occurs at least ``rarest`` times the square root of the number of
+    positions, so that the tree grows with the corpus, yet far slower, and if its
     gain in log-likelihood over the shorter context exceeds ``strength`` times half
     the log of all positions for each of its next bytes. Contexts that kept ones
     extend are kept too. ``weight`` is how many observations the shorter context counts for.
@@ -131,7 +131,7 @@ def learn_suffix_tree(docs: DataFrame, rarest: float = 1e-5, strength: float = 0
         context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * k) - 1))
         level = grams.groupBy(F.lit(k).alias("k"), context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
         levels = level if levels is None else levels.union(level)
-    sizes = levels.groupBy("k", "context").agg(F.sum("n").alias("size")).where(F.col("size") >= rarest * total)
+    sizes = levels.groupBy("k", "context").agg(F.sum("n").alias("size")).where(F.col("size") >= rarest * math.sqrt(total))
     frequent = materialize(levels.join(sizes, ["k", "context"]), "contexts")
     shorter = frequent.select((F.col("k") + 1).alias("k"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("size")).alias("p"))
     suffix = F.expr("context & (shiftleft(1L, 8 * (k - 1)) - 1)")
