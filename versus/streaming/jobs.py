@@ -102,10 +102,11 @@ def entity_request_counts(spark: SparkSession, base: str, source: str, output: s
     """Start the per-entity stream: request count and first/last request time per a_id, upserted."""
     stream = _stream(spark, source, REQUEST_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
     keys = entities(spark, base).select(F.col("name").alias("_ak"), F.col("entity_id").alias("a_id"))
-    resolved = stream.select(normalize_key("a_name").alias("a_key"), "submitted_at").join(keys, F.col("a_key") == F.col("_ak"))
-    counts = resolved.groupBy("a_id").agg(
+    # Counted by name first: a name that makes up much of the log is then one row when it meets the entities.
+    counts = stream.groupBy(normalize_key("a_name").alias("a_key")).agg(
         F.count(F.lit(1)).alias("requests"), F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at")
     )
+    counts = counts.join(keys, F.col("a_key") == F.col("_ak")).select("a_id", "requests", "first_at", "last_at")
     writer = counts.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
     return _run(writer, checkpoint, once).start()
 
