@@ -10,20 +10,24 @@ from versus.operators.scoring import affinity_maps, with_rule_features
 from versus.session import scratch_root
 from versus.sources.tables import read_affinity, read_requests, read_roster
 
+# What it takes to tell which entity a name means.
+NAMED = ("entity_id", "name")
+
 
 def cleaned(spark: SparkSession, base: str) -> DataFrame:
     return clean_roster(read_roster(spark, base))
 
 
-def entities(spark: SparkSession, base: str) -> DataFrame:
-    """The entity set every pair and ranking job uses: one row per name.
+def entities(spark: SparkSession, base: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The entity set every pair and ranking job uses: one row per name, with ``columns`` or all.
 
     Materialised once into the checkpoint folder, so a job that uses it several
     times (both sides of a pair, strike profiles, rankings) reads the stored
     rows instead of scanning and aggregating the roster again each time.
     """
     scratch_root(spark)
-    return first_per_name(cleaned(spark, base)).checkpoint(eager=True)
+    rows = cleaned(spark, base)
+    return first_per_name(rows.select(*columns) if columns else rows).checkpoint(eager=True)
 
 
 def maps(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from versus.operators import evaluation, fuzzy, pairs
 from versus.operators.models import strengths
 from versus.operators.scoring import DIFFERENTIAL_WEIGHTS_3, differential, vote_label
-from versus.plans.common import entities, labelled_request_pairs
+from versus.plans.common import NAMED, entities, labelled_request_pairs
 from versus.session import scratch_path
 from versus.sources.sinks import write_parquet
 from versus.sources.tables import read_requests
@@ -18,7 +18,7 @@ STAT_NAMES = ("hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 
 def resolve_requests(spark: SparkSession, base: str, ents: DataFrame | None = None) -> DataFrame:
     """Each distinct request with both names normalised and resolved to entity ids."""
-    ents = ents if ents is not None else entities(spark, base)
+    ents = ents if ents is not None else entities(spark, base, NAMED)
     return pairs.resolve_requests(read_requests(spark, base), ents)
 
 
@@ -31,7 +31,7 @@ def _unknown_keys(resolved: DataFrame) -> DataFrame:
 
 def suggest_names(spark: SparkSession, base: str) -> DataFrame:
     """For each unknown requested name: the most similar entity name if close enough."""
-    ents = entities(spark, base)
+    ents = entities(spark, base, NAMED)
     resolved = resolve_requests(spark, base, ents)
     unknown = _unknown_keys(resolved).checkpoint(eager=True)
     counts = unknown.groupBy("key").agg(F.count(F.lit(1)).alias("requests"))
@@ -57,7 +57,7 @@ def request_quality_report(spark: SparkSession, base: str, quarantine: str | Non
     folder below the scratch root.
     """
     raw = read_requests(spark, base)
-    resolved = pairs.resolve_requests(raw, entities(spark, base), keep=("b_name", "ingested_at"))
+    resolved = pairs.resolve_requests(raw, entities(spark, base, NAMED), keep=("b_name", "ingested_at"))
     write_parquet(quarantine_requests(resolved), quarantine or scratch_path(spark, "quarantine"))
     late = F.col("ingested_at") > F.col("submitted_at") + F.expr("INTERVAL 1 HOUR")
     per_channel = resolved.groupBy("channel").agg(
@@ -77,7 +77,7 @@ def request_quality_report(spark: SparkSession, base: str, quarantine: str | Non
 
 def hot_entities(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k entities most often requested as first side, with counts and shares."""
-    ents = entities(spark, base)
+    ents = entities(spark, base, NAMED)
     resolved = pairs.resolve_requests(read_requests(spark, base), ents)
     counts = resolved.where(F.col("a_found")).groupBy("a_id").agg(F.count(F.lit(1)).alias("requests"))
     counts = counts.checkpoint(eager=True)
@@ -180,7 +180,7 @@ def unresolved_name_clusters(spark: SparkSession, base: str) -> DataFrame:
 
     A request that carries two names of a group counts once. Names without a suggestion form one group.
     """
-    ents = entities(spark, base)
+    ents = entities(spark, base, NAMED)
     carried = _unknown_keys(resolve_requests(spark, base, ents)).checkpoint(eager=True)
     per_name = carried.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     found = fuzzy.suggest(per_name.select("key"), ents.select("name")).select("key", "suggestion").checkpoint(eager=True)
