@@ -108,11 +108,17 @@ def test_scores_equal_a_direct_count_and_sum_to_one(documents, odd_texts):
             assert math.isclose(r["base_score"], sum(math.log10(counts[w] + 1) - floor for w in own), rel_tol=1e-9)
             assert r["score"] < 0
     tree = suffix_tree.learn_suffix_tree(documents(enumerate(training)))
-    columns = np.bincount(tree.column, minlength=tree.log10.shape[1])
-    assert np.allclose((10**tree.log10) @ columns, 1)
+    contexts = tree.contexts & ((1 << 8 * suffix_tree.DEPTH) - 1)
+    assert len(contexts) > 1 and np.allclose((10 ** tree.predict((contexts[:, None] << 8 | np.arange(256)).ravel())).reshape(-1, 256).sum(axis=1), 1)
     assert suffix_tree.score_texts(documents([]), documents([])).count() == 0
 
 
+def test_rare_contexts_stay_however_large_the_corpus(documents):
+    texts = ["jinx"] * 20 + ["the sea and the garden " * 20] * 2000
+    tree = suffix_tree.learn_suffix_tree(documents(enumerate(texts)))
+    assert tree.score([[b"jinx"]])[0] > -3
+
+
 def test_pipeline_keeps_clean_documents(spark, sf):
     import corpus_pipeline
 

@@ -1,10 +1,10 @@
 """Scoring texts with a probabilistic suffix tree over bytes, beside a word-count baseline.
 
 The tree's states are contexts of up to ``DEPTH`` preceding bytes. A context is
-kept if it is frequent enough and its next-byte distribution diverges from that
-of the context one byte shorter by more than chance would. Each kept distribution
-is smoothed with that of its shorter context, down to the uniform one, and each
-byte of a text is scored in the longest kept context that fits.
+kept if its next-byte distribution diverges from that of the context one byte
+shorter by more than chance would. Each kept distribution is smoothed with that
+of its shorter context, down to the uniform one, and each byte of a text is
+scored in the longest kept context that fits.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versus.llm.tables import materialize, slices
@@ -28,6 +28,8 @@ EDGE = b"\n"
 END = b""
 # Distinct words that a task holds before it passes their counts on.
 HELD_WORDS = 1_000_000
+# Text scored at a time: its positions are sorted, which takes some 60 bytes of memory for each.
+SCORED_BYTES = 1_000_000
 
 
 def _words(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -71,6 +73,15 @@ def _predicted(size: int, starts: np.ndarray) -> np.ndarray:
     return mask
 
 
+def _grams(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every predicted byte of all texts, packed below the ``DEPTH`` bytes before it, and where each text begins."""
+    stream, starts = _stream(words)
+    packed = np.zeros(max(stream.size - DEPTH, 0), np.int64)
+    for i in range(DEPTH + 1):
+        packed = (packed << 8) | stream[i : i + packed.size]
+    return packed[_predicted(stream.size, starts)[DEPTH:]], starts - DEPTH * np.arange(len(starts))
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """``gram`` and ``n``: every predicted byte packed below the ``DEPTH`` bytes before it."""
 
@@ -83,46 +94,62 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def run(batches):
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches):
-            stream, starts = _stream(_words(batch))
-            packed = np.zeros(stream.size - DEPTH, np.int64)
-            for i in range(DEPTH + 1):
-                packed = (packed << 8) | stream[i : i + packed.size]
-            found = np.unique(packed[_predicted(stream.size, starts)[DEPTH:]], return_counts=True)
+            found = np.unique(_grams(_words(batch))[0], return_counts=True)
             codes, counts = merged(np.r_[codes, found[0]], np.r_[counts, found[1]])
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where those are."""
+    at = np.searchsorted(keys, wanted)
+    hit = np.flatnonzero(at < len(keys))
+    hit = hit[keys[at[hit]] == wanted[hit]]
+    return hit, at[hit]
+
+
 @dataclass
 class SuffixTree:
-    """``step[state, column]``: the state reached by reading one more byte backwards; ``log10[state, column]``."""
+    """Kept contexts and the bytes seen after them, as sorted keys.
 
-    column: np.ndarray
-    step: np.ndarray
+    A context's key is its length above its bytes; that of a byte seen after it is
+    the context's key above the byte. ``log10`` holds the probability of each seen
+    byte, ``unseen`` what a context adds to the shorter one's for any other.
+    """
+
+    contexts: np.ndarray
+    unseen: np.ndarray
+    nexts: np.ndarray
     log10: np.ndarray
 
+    def predict(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each gram after the bytes before it."""
+        out = np.full(len(grams), -math.log10(256))
+        fits = np.arange(len(grams))
+        for k in range(DEPTH + 1):
+            keys = (k << 8 * (DEPTH + 1)) | (grams[fits] & ((1 << 8 * (k + 1)) - 1))
+            hit, at = _found(self.contexts, keys >> 8)
+            fits, keys = fits[hit], keys[hit]
+            out[fits] += self.unseen[at]
+            hit, at = _found(self.nexts, keys)
+            out[fits[hit]] = self.log10[at]
+        return out
+
     def score(self, words: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of each text, its end included."""
-        stream, starts = _stream(words)
-        columns = self.column[stream]
-        states = np.zeros(stream.size - DEPTH, np.int32)
-        for back in range(1, DEPTH + 1):
-            states = self.step[states, columns[DEPTH - back : stream.size - back]]
-        gains = np.zeros(stream.size)
-        gains[DEPTH:] = self.log10[states % len(self.log10), columns[DEPTH:]]
-        gains[~_predicted(stream.size, starts)] = 0
-        return np.add.reduceat(gains, starts[:-1]) if len(words) else np.zeros(0)
-
-
-def learn_suffix_tree(docs: DataFrame, rarest: float = 0.15, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
+        grams, starts = _grams(words)
+        distinct, which = np.unique(grams, return_inverse=True)
+        return np.add.reduceat(self.predict(distinct)[which], starts[:-1]) if len(words) else np.zeros(0)
+
+
+def learn_suffix_tree(docs: DataFrame, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
     """Learn from every text of ``docs``.
 
-    A context is kept if it occurs at least ``rarest`` times the square root of the number of
-    positions, so that the tree grows with the corpus, yet far slower, and if its
-    gain in log-likelihood over the shorter context exceeds ``strength`` times half
-    the log of all positions for each of its next bytes. Contexts that kept ones
-    extend are kept too. ``weight`` is how many observations the shorter context counts for.
+    A context is kept, however rare, if its gain in log-likelihood over the shorter
+    context exceeds ``strength`` times half the log of all positions for each of its
+    next bytes. Contexts that kept ones extend are kept too. ``weight`` is how many
+    observations the shorter context counts for.
     """
     grams = materialize(count_grams(docs), "grams")
     total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -131,42 +158,34 @@ def learn_suffix_tree(docs: DataFrame, rarest: float = 0.15, strength: float = 0
         context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * k) - 1))
         level = grams.groupBy(F.lit(k).alias("k"), context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
         levels = level if levels is None else levels.union(level)
-    sizes = levels.groupBy("k", "context").agg(F.sum("n").alias("size")).where(F.col("size") >= rarest * math.sqrt(total))
-    frequent = materialize(levels.join(sizes, ["k", "context"]), "contexts")
-    shorter = frequent.select((F.col("k") + 1).alias("k"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("size")).alias("p"))
+    counted = materialize(levels.withColumn("size", F.sum("n").over(Window.partitionBy("k", "context"))), "contexts")
+    shorter = counted.select((F.col("k") + 1).alias("k"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("size")).alias("p"))
     suffix = F.expr("context & (shiftleft(1L, 8 * (k - 1)) - 1)")
-    gains = frequent.where("k > 0").withColumn("suffix", suffix).join(shorter, ["k", "suffix", "next"])
+    gains = counted.where("k > 0").withColumn("suffix", suffix).join(shorter, ["k", "suffix", "next"])
     tested = gains.groupBy("k", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("size") / F.col("p"))).alias("gain"), F.count(F.lit(1)).alias("nexts"))
-    passed = tested.where(F.col("gain") > F.col("nexts") * strength * 0.5 * np.log(max(total, 2))).select("k", "context")
-    kept = {(r["k"], r["context"]) for r in passed.toLocalIterator()}
-    kept |= {(j, context & ((1 << 8 * j) - 1)) for k, context in kept for j in range(k)} | {(0, 0)}
-    return _build(kept, frequent.select("k", "context", "next", "n").toArrow(), weight)
-
-
-def _build(kept: set[tuple[int, int]], counts: pa.Table, weight: float) -> SuffixTree:
-    """Lay the kept contexts out as tables, shorter ones first, with a last column for all other bytes.
-
-    State ``i + len(kept)`` stands for state ``i`` once no longer context fits; it is never left.
-    """
-    order = sorted(kept)
-    state = {context: i for i, context in enumerate(order)}
-    used = np.unique(np.r_[counts["next"].to_numpy().astype(np.int64), ord(EDGE)])
-    column = np.full(256, len(used), np.int32)
-    column[used] = np.arange(len(used))
-    seen = np.zeros((len(order), len(used) + 1))
-    rows = [state.get(key, -1) for key in zip(counts["k"].to_pylist(), counts["context"].to_pylist())]
-    known = np.array(rows, np.int64) >= 0
-    seen[np.array(rows, np.int64)[known], column[counts["next"].to_numpy()[known].astype(np.int64)]] = counts["n"].to_numpy()[known]
-    step = np.repeat(np.arange(2 * len(order), dtype=np.int32)[:, None], len(used) + 1, axis=1)
-    step[: len(order)] += len(order)
-    chance = np.full((len(order), len(used) + 1), 1 / 256)
-    for i, (k, context) in enumerate(order):
+    passed = tested.where(F.col("gain") > F.col("nexts") * strength * 0.5 * np.log(max(total, 2)))
+    extended = passed.select(F.explode(F.sequence(F.lit(1), "k")).alias("k"), "context")
+    kept = extended.select("k", F.expr("context & (shiftleft(1L, 8 * k) - 1)").alias("context")).distinct()
+    seen = counted.join(kept, ["k", "context"], "left_semi").union(counted.where("k = 0").select("k", "context", "next", "n", "size"))
+    key = F.expr(f"shiftleft(cast(k as bigint), {8 * (DEPTH + 1)}) | shiftleft(context, 8) | next")
+    return _build(seen.select(key.alias("key"), "n", "size").toArrow(), weight)
+
+
+def _build(seen: pa.Table, weight: float) -> SuffixTree:
+    """Smooth the counts of the bytes seen after each kept context, shorter contexts first."""
+    keys, n, size = (seen[c].to_numpy() for c in ("key", "n", "size"))
+    order = np.argsort(keys)
+    keys, n, size = keys[order], n[order], size[order]
+    chance = np.full(len(keys), 1 / 256)
+    levels = np.searchsorted(keys, np.arange(DEPTH + 2) << 8 * (DEPTH + 1))
+    for k in range(DEPTH + 1):
+        part = slice(levels[k], levels[k + 1])
         if k:
-            parent = state[k - 1, context & ((1 << 8 * (k - 1)) - 1)]
-            step[parent, column[context >> 8 * (k - 1)]] = i
-            chance[i] = chance[parent]
-        chance[i] = (seen[i] + weight * chance[i]) / (seen[i].sum() + weight)
-    return SuffixTree(column, step, np.log10(chance))
+            shorter = ((k - 1) << 8 * (DEPTH + 1)) | (keys[part] & ((1 << 8 * k) - 1))
+            chance[part] = chance[np.searchsorted(keys, shorter)]
+        chance[part] = (n[part] + weight * chance[part]) / (size[part] + weight)
+    contexts, first = np.unique(keys >> 8, return_index=True)
+    return SuffixTree(contexts, np.log10(weight / (size[first] + weight)), keys, np.log10(chance))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = 1 << 19) -> DataFrame:
@@ -193,7 +212,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = 1 <<
 
     def run(batches):
         known = dict(zip(shared.value[0].to_pylist(), np.log10(shared.value[1] + 1.0).tolist()))
-        for batch in slices(batches):
+        for batch in slices(batches, size=SCORED_BYTES):
             words = _words(batch)
             gains = [[known.get(w) for w in text] for text in words]
             rare = [[w for w, g in zip(text, gain) if g is None] for text, gain in zip(words, gains)]
