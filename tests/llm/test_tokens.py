@@ -119,6 +119,16 @@ def test_rare_contexts_stay_however_large_the_corpus(documents):
     assert tree.score([[b"jinx"]])[0] > -3
 
 
+def test_rows_that_share_an_id_are_scored_apart(documents):
+    texts = ["sea garden", "house", "sea unknown"]
+    for ids in ([0, 1, 2], [7, 7, 7], [None] * 3):
+        found = {}
+        for frequent in (0, 1 << 19):
+            rows = suffix_tree.score_texts(documents(zip(ids, texts)), documents(enumerate(texts[:2])), frequent_words=frequent).collect()
+            found[frequent] = sorted((r["n_tokens"], r["n_known"], round(r["base_score"], 9)) for r in rows)
+        assert found[0] == found[1 << 19] and [r[:2] for r in found[0]] == [(2, 2), (3, 2), (3, 3)]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf):
     import corpus_pipeline
 

@@ -195,8 +195,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = 1 <<
     add-one smoothed shares among the training tokens, ``score`` is the suffix
     tree's log10 probability of the same words. Counts of the most frequent words,
     ``frequent_words`` at most, go to every task; the other words are joined with
-    their counts. Null texts are empty. Rows need distinct ids: rows that repeat one
-    are scored as if each had the rare words of all.
+    their counts, row by row, whatever their ids. Null texts are empty.
     """
     counts = materialize(count_tokens(training), "token-counts")
     summary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0)).alias("ends")).first()
@@ -225,12 +224,11 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = 1 <<
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, common double, score double, rare array<binary>")
-    scored = materialize(scored, "scored-texts")
-    words = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
-    found = words.groupBy("doc_id").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rest"), F.count(F.lit(1)).alias("n_rare"))
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    words = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    found = words.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rest"), F.count(F.lit(1)).alias("n_rare"))
     n_rare, rest = F.coalesce("n_rare", F.lit(0)), F.coalesce("rest", F.lit(0.0))
-    joined = scored.join(found.withColumnRenamed("doc_id", "owner"), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
-    return joined.select(
+    return scored.join(found, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_tokens") - F.size("rare") - (0 if ends else 1) + n_rare).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("common") + rest - F.col("n_tokens") * float(floor)).alias("base_score"), "score",
     )
