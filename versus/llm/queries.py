@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versus.llm import contamination, grid_join, language, line_dedup, packing, secrets, simhash, suffix_tree, token_counts, token_store
+from versus.llm import (
+    contamination,
+    cutting_stock,
+    grid_join,
+    language,
+    line_dedup,
+    packing,
+    resampling,
+    secrets,
+    simhash,
+    suffix_tree,
+    token_counts,
+    token_store,
+)
 from versus.llm.tokens import read_definition
 from versus.session import scratch_path
 
@@ -91,3 +104,13 @@ def document_token_store(spark: SparkSession, folder: str, tokenizers: str | Non
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's place in sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json", tokenizers), 0, 2048)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and a quarter of them drawn by it."""
+    return resampling.sample_like(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place in sequences of 4,096 tokens without padding."""
+    return cutting_stock.pack_tightly(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json", tokenizers))
