@@ -10,13 +10,14 @@ import pytest
 from versus.plans import entities as entity_plans
 from versus.sources import roster
 from versus.operators.clean import clean_roster
-from versus.operators.tags import build_catalog
+from versus.operators.tags import CATALOG_COLUMNS, build_catalog
 from versus.plans import allowlist as A
 from versus.plans import entities as E
 from versus.plans import requests as R
 from versus.plans import tags as T
 from versus.sources.roster import MissingColumnError, conform_schema, read_entities_csv
 from versus.sources.sinks import SamePathError, write_csv
+from versus.streaming.sinks import attempt_path
 
 HEADER = (
     "Index,Species,Type1,Tyep2,Ability1,Ability2,Ability3,level,base_experience,HP,Attack,Defence,"
@@ -90,6 +91,27 @@ def test_stored_catalog_keeps_first_entries(spark, tiny, workdir):
     assert stored.where(f"slug = '{slug}'").first()["power"] != 999
 
 
+def test_a_failed_catalog_write_does_not_stop_the_next(spark, tiny, workdir):
+    path = os.path.join(workdir, "catalog")
+    unfinished = os.path.join(path, "batch=0", "attempt=a0")
+    os.makedirs(unfinished)
+    with open(os.path.join(unfinished, "part-0.parquet"), "w") as fh:
+        fh.write("broken off")
+    built = T.catalog(spark, tiny)
+    assert T.store_catalog(spark, built, path).count() == built.count()
+    # A second run that started before the first had finished stores the same slugs again.
+    built.select(*CATALOG_COLUMNS).write.parquet(attempt_path(path, 0))
+    assert T.store_catalog(spark, built, path).count() == built.count() == T.read_catalog(spark, path).select("slug").distinct().count()
+
+
+def test_csv_cells_keep_their_blanks(spark, workdir):
+    rows = [(" fire ", "a\tb", 'x "y", z'), ("", None, "\ttab\t")]
+    path = write_csv(spark.createDataFrame(rows, "a string, b string, c string"), os.path.join(workdir, "cells"))
+    # A null word of its own lets the reader tell an empty cell from a missing one.
+    back = spark.read.option("header", True).option("escape", '"').option("nullValue", "missing").csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
 def test_role_table_and_report_written(spark, tiny, workdir):
     out = os.path.join(workdir, "roles")
     T.assign_roles(spark, tiny, output=out, catalog_path=os.path.join(workdir, "catalog"))

@@ -1,6 +1,7 @@
 """Generic operators on small tables made up for the test."""
 
 from versus.operators.clean import fill_defaults, normalize_keys
+from versus.operators.impact import with_dominance
 from versus.operators.pairs import sample_rows
 from versus.operators.ranking import top_k
 
@@ -25,6 +26,17 @@ def test_top_k_and_sample_rows(spark):
     assert a == b and len({r["entity_id"] for r in a}) == 3
 
 
+def test_impacts_of_very_large_stats_are_numbers(spark):
+    one = "named_struct('slug', 'x', 'tag_type', 'Fire', 'physical', true, 'power', 250)"
+    sides = [f"{v} AS {s}_{c}" for s in "ab" for c, v in {
+        "attack": 9_000_000, "sp_attack": 1, "defence": 3, "sp_defence": 1, "speed": 1, "hp": 5, "cat1": "'Grass'", "cat2": "'None'",
+        "strikes": f"array({one})", "weak1": "map('Fire', 2D)", "weak2": "map('Fire', 2D)",
+    }.items()]
+    pairs = spark.range(1).selectExpr(*sides)
+    assert with_dominance(pairs).first()["best_ab"] == 250 * 9_000_000 / 3
+    assert with_dominance(pairs, full_effectiveness=True).first()["best_ab"] == 4 * 250 * 9_000_000 / 3
+
+
 def test_samplers_ignore_partitioning(spark, sf):
     from versus.operators import pairs
     from versus.plans.common import entities

@@ -2,8 +2,8 @@
 
 No operator here uses a cross join. Exhaustive and sampled pairs are produced
 from dense ordinals: each row computes the ordinal of its partner (a
-``sequence`` of later positions, a hashed draw, or the next k places on a
-hash-ordered ring) and one equi-join on the ordinal fetches the partner. Every
+``sequence`` of later positions or a hashed draw) and one equi-join on the
+ordinal, or on blocks of a hash-ordered ring, fetches the partner. Every
 sampler hashes ``(seed, ...)`` values, so its rows do not depend on
 partitioning or task order.
 """
@@ -17,7 +17,10 @@ from versus.functions.hashing import seeded_hash
 from versus.functions.text import normalize_key
 from versus.operators.ordinals import dense_ordinal, ordinal_within
 
-SIDE_COLUMNS = ("entity_id", "name", "cat1", "cat2", "level", "hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
+SIDE_COLUMNS = (
+    "entity_id", "name", "cat1", "cat2", "level", "hp", "attack", "defence", "sp_attack", "sp_defence", "speed",
+    "strikes", "weak1", "weak2",  # present on entities prepared for impact scores
+)
 
 
 def dedupe_requests(requests: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
@@ -116,32 +119,69 @@ def sample_pairs(entities: DataFrame, draws: int = 10_000, seed: int = 42) -> Da
     return d.join(a, "_a").join(b, "_b").select("draw_no", "a_id", "a_name", "b_id", "b_name")
 
 
+def draw_unordered_pairs(entities: DataFrame, draws: int, seed: int = 42) -> DataFrame:
+    """``draws`` different unordered pairs of entities, or all if there are fewer; a has the smaller entity_id.
+
+    The n(n−1)/2 pairs are numbered (0,1), (0,2), (1,2), (0,3), ... by their ordinals. One number is drawn from each of
+    ``draws`` equal stretches, and solving for the larger ordinal gives the two entities. So the
+    cost is that of the drawn pairs; the others are never formed.
+    """
+    ranked = dense_ordinal(entities.select("entity_id"), ["entity_id"])
+    n = entities.count()
+    total = n * (n - 1) // 2
+    draws = min(draws, total)
+    if not draws:
+        return entities.sparkSession.createDataFrame([], "a_id long, b_id long")
+    size, larger = divmod(total, draws)  # the first ``larger`` stretches have one number more
+    i = F.col("id")
+    start = i * size + F.least(i, F.lit(larger))
+    number = start + F.pmod(seeded_hash(seed, "pair", i), F.lit(size) + (i < larger).cast("long"))
+    drawn = entities.sparkSession.range(draws).select(number.alias("_m"))
+    # The square root may be off by one for very large numbers.
+    near = drawn.withColumn("_q", F.floor((F.sqrt(F.col("_m") * 8.0 + 1.0) + 1.0) / 2.0))
+    first = lambda q: F.shiftright(q * (q - 1), 1)  # number of the first pair whose larger ordinal is q
+    q = F.when(first(F.col("_q")) > F.col("_m"), F.col("_q") - 1).when(first(F.col("_q") + 1) <= F.col("_m"), F.col("_q") + 1).otherwise(F.col("_q"))
+    placed = near.select("_m", q.alias("_b")).select((F.col("_m") - first(F.col("_b"))).alias("_a"), "_b")
+    a, b = (ranked.select(F.col("pos").alias(f"_{x}"), F.col("entity_id").alias(f"{x}_id")) for x in "ab")
+    return placed.join(a, "_a").join(b, "_b").select("a_id", "b_id")
+
+
 def hash_order(entities: DataFrame, seed: int, *salt) -> DataFrame:
     """Entities with ``pos``: their place in a seeded uniformly random order."""
     h = seeded_hash(seed, *salt, F.col("entity_id"))
     return dense_ordinal(entities.withColumn("_h", h), ["_h", "entity_id"]).drop("_h")
 
 
-def sample_opponents(entities: DataFrame, k: int = 500, seed: int = 42) -> DataFrame:
-    """Each entity with min(k, n−1) distinct other entities as opponents.
+def meet_opponents(entities: DataFrame, k: int = 500, seed: int = 42) -> DataFrame:
+    """Each entity with min(k, n−1) distinct other entities: all columns of both, as ``a_*`` and ``b_*``.
 
     Entities are placed on a ring in seeded random order; an entity's opponents
     are the next k' places. That makes n·k' rows, no self pair and no repeat;
-    at k' = n−1 every other entity appears.
+    at k' = n−1 every other entity appears. The ring is cut into blocks of k' places. An entity
+    goes to its own block, and as an opponent to the one or two blocks that it is met from. So
+    some 3n rows are shuffled, and the pairs appear inside the blocks.
     """
     n = entities.count()
-    k2 = min(k, n - 1)
-    if k2 <= 0:
-        return entities.sparkSession.createDataFrame([], "a_id long, a_name string, b_id long, b_name string")
-    ring = hash_order(entities.select("entity_id", "name"), seed)
-    a = ring.select(
-        F.col("entity_id").alias("a_id"),
-        F.col("name").alias("a_name"),
-        F.explode(F.sequence(F.lit(1), F.lit(k2))).alias("_j"),
-        F.col("pos").alias("_apos"),
-    ).select("a_id", "a_name", F.pmod(F.col("_apos") + F.col("_j"), F.lit(n)).alias("_bpos"))
-    b = ring.select(F.col("pos").alias("_bpos"), F.col("entity_id").alias("b_id"), F.col("name").alias("b_name"))
-    return a.join(b, "_bpos").select("a_id", "a_name", "b_id", "b_name")
+    k2 = max(0, min(k, n - 1))
+    ring = hash_order(entities, seed)
+    if not k2:
+        ring = ring.limit(0)
+    size = max(k2, 1)
+    block = lambda place: F.floor(place / size).cast("long")
+    a = ring.select(*[F.col(c).alias(f"a_{c}") for c in entities.columns], F.col("pos").alias("_p"), block(F.col("pos")).alias("_block"))
+    # The first k' places come again after the last one, for those near the end.
+    places = F.when(F.col("pos") < k2, F.array(F.col("pos"), F.col("pos") + n)).otherwise(F.array("pos"))
+    b = ring.select(*[F.col(c).alias(f"b_{c}") for c in entities.columns], F.explode(places).alias("_q")).where(F.col("_q") > 0)
+    met = F.sequence(block(F.greatest(F.col("_q") - k2, F.lit(0))), block(F.least(F.col("_q"), F.lit(n)) - 1))
+    b = b.select("*", F.explode(met).alias("_block"))
+    ahead = F.col("_q") - F.col("_p")
+    return a.join(b, "_block").where((ahead >= 1) & (ahead <= k2)).drop("_block", "_p", "_q")
+
+
+def sample_opponents(entities: DataFrame, k: int = 500, seed: int = 42) -> DataFrame:
+    """(a_id, a_name, b_id, b_name): each entity with min(k, n−1) distinct other entities as opponents."""
+    met = meet_opponents(entities.select("entity_id", "name"), k, seed)
+    return met.select(F.col("a_entity_id").alias("a_id"), "a_name", F.col("b_entity_id").alias("b_id"), "b_name")
 
 
 def all_pairs(entities: DataFrame, block_by: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versus.operators.ordinals import dense_ordinal
-from versus.operators.scoring import advantage, with_product
+from versus.operators.pairs import meet_opponents
+from versus.operators.scoring import advantage, product_of, with_factor_maps, with_product
 
 STATS = ("hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 # Stat weights in stat order; under z-scoring positive weights cancel out.
@@ -66,17 +67,17 @@ def beats(adv, score_a, score_b):
     return (F.lit(w_adv) * adv + F.lit(w_stat) * (score_a - score_b)) > 0
 
 
-def sampled_win_rates(scored: DataFrame, opponents: DataFrame, maps: DataFrame) -> DataFrame:
-    """Share of its sampled opponents each entity beats: ``(entity_id, win_rate)``.
+def sampled_win_rates(scored: DataFrame, maps: DataFrame, k: int = 500, seed: int = 42) -> DataFrame:
+    """Share of min(k, n−1) random opponents that each entity beats: ``(entity_id, win_rate)``.
 
-    ``scored`` carries entity_id, cat1, cat2 and stat_score; ``opponents`` is
-    a table of (a_id, b_id). The average is a partial + final hash aggregate.
+    ``scored`` carries entity_id, cat1, cat2 and stat_score. The opponents are those of
+    :func:`~versus.operators.pairs.sample_opponents`. Each entity takes its score and factors along to where it
+    meets them, so the pairs are counted where they arise.
     """
-    a = scored.select(F.col("entity_id").alias("a_id"), F.col("cat1").alias("a_cat1"), F.col("cat2").alias("a_cat2"), F.col("stat_score").alias("a_s"))
-    b = scored.select(F.col("entity_id").alias("b_id"), F.col("cat1").alias("b_cat1"), F.col("cat2").alias("b_cat2"), F.col("stat_score").alias("b_s"))
-    pairs = with_product(opponents.select("a_id", "b_id").join(a, "a_id").join(b, "b_id"), maps)
-    won = beats(advantage(F.col("product")), F.col("a_s"), F.col("b_s"))
-    return pairs.groupBy(F.col("a_id").alias("entity_id")).agg(F.avg(won.cast("double")).alias("win_rate"))
+    sides = with_factor_maps(scored.select("entity_id", "cat1", "cat2", "stat_score"), maps, {"m1": "cat1", "m2": "cat2"})
+    met = meet_opponents(sides, k, seed)
+    won = beats(advantage(product_of("a_m1", "a_m2", "b_cat1", "b_cat2")), F.col("a_stat_score"), F.col("b_stat_score"))
+    return met.groupBy(F.col("a_entity_id").alias("entity_id")).agg(F.avg(won.cast("double")).alias("win_rate"))
 
 
 def category_cases(scored: DataFrame, maps: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,8 @@
 
 The affinity chart is a dimension table ``(src, dst, factor)``; a pair not in it
 means factor 1. It is reshaped into one row per ``src`` holding a map from
-``dst`` to factor, and that small table is broadcast after its size has been
-checked, so scoring a pair costs two hash lookups on the pair's own row: no
+``dst`` to factor. Spark broadcasts that small table by its measured size, so scoring
+a pair costs two hash lookups on the pair's own row: no
 shuffle of the (large) pair table.
 """
 
@@ -50,11 +50,12 @@ def with_factor_maps(df: DataFrame, maps: DataFrame, src_cols: dict[str, str]) -
 def with_product(pairs: DataFrame, maps: DataFrame, a: str = "a_", b: str = "b_", name: str = "product") -> DataFrame:
     """Add ``product``: f(a.cat1,b.cat1)·f(a.cat1,b.cat2)·f(a.cat2,b.cat1)·f(a.cat2,b.cat2)."""
     withm = with_factor_maps(pairs, maps, {"_m1": f"{a}cat1", "_m2": f"{a}cat2"})
-    b1, b2 = F.col(f"{b}cat1"), F.col(f"{b}cat2")
-    product = (
-        _factor(F.col("_m1"), b1) * _factor(F.col("_m1"), b2) * _factor(F.col("_m2"), b1) * _factor(F.col("_m2"), b2)
-    )
-    return withm.withColumn(name, product).drop("_m1", "_m2")
+    return withm.withColumn(name, product_of("_m1", "_m2", f"{b}cat1", f"{b}cat2")).drop("_m1", "_m2")
+
+
+def product_of(m1: str, m2: str, cat1: str, cat2: str) -> Column:
+    """Product of the factors of two categories, given as their maps, against two others."""
+    return _factor(F.col(m1), F.col(cat1)) * _factor(F.col(m1), F.col(cat2)) * _factor(F.col(m2), F.col(cat1)) * _factor(F.col(m2), F.col(cat2))
 
 
 def advantage(product: Column) -> Column:

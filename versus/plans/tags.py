@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from versus.plans.common import cleaned, entities, maps
 from versus.session import scratch_path, scratch_root
 from versus.sources.sinks import write_parquet, write_reports
 from versus.sources.tables import read_tag_docs
+from versus.streaming.sinks import ATTEMPT, BATCH, attempt_path, finished_attempts
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
@@ -28,25 +28,30 @@ def catalog(spark: SparkSession, base: str) -> DataFrame:
 ROLE_COLUMNS = ("entity_id", "name", "cat1", "cat2", "tags", *tags.CATEGORIES, "role")
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def read_catalog(spark: SparkSession, path: str) -> DataFrame | None:
+    """The catalog stored at ``path``: per slug the entry of the earliest finished part; None if there is none."""
+    parts = finished_attempts(spark, path)
+    if not parts:
         return None
+    rows = spark.read.option("basePath", path).parquet(*parts)
+    first = rows.groupBy("slug").agg(F.min_by(F.struct(*tags.CATALOG_COLUMNS), F.struct(BATCH, ATTEMPT)).alias("_v"))
+    return first.select("_v.*")
 
 
 def store_catalog(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
     """Add to the stored catalog at ``path`` only the slugs it lacks; stored entries never change.
 
-    Rerunning with the same input appends nothing. Returns the stored catalog.
+    The catalog is a log of parts. A part counts once it is finished, so a run that fails leaves nothing
+    behind that readers see or that stops the next one. Of two runs at the same time, one entry per slug
+    counts. Rerunning with the same input adds nothing. Returns the stored catalog.
     """
-    stored = _read_stored(spark, path)
-    if stored is None:
-        write_parquet(built.select(*tags.CATALOG_COLUMNS), path)
-    else:
-        new = built.join(stored.select("slug"), "slug", "left_anti").select(*tags.CATALOG_COLUMNS)
-        new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    stored = read_catalog(spark, path)
+    new = built.select(*tags.CATALOG_COLUMNS)
+    if stored is not None:
+        new = new.join(stored.select("slug"), "slug", "left_anti").select(*tags.CATALOG_COLUMNS)
+    if stored is None or not new.isEmpty():
+        new.write.parquet(attempt_path(path, len(finished_attempts(spark, path))))
+    return read_catalog(spark, path)
 
 
 def catalog_folder(spark: SparkSession, base: str) -> str:

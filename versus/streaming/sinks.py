@@ -35,7 +35,7 @@ def batch_writer(path: str):
     return write
 
 
-def _finished_attempts(spark: SparkSession, path: str) -> list[str]:
+def finished_attempts(spark: SparkSession, path: str) -> list[str]:
     """Folders of the attempts below ``path`` that were committed: those with Spark's success marker."""
     markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
@@ -46,7 +46,7 @@ def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataF
     """One finished attempt per stored micro-batch (optionally only batches before
     ``before``), without the attempt column; None if nothing is stored."""
     chosen: dict[int, str] = {}
-    for attempt in sorted(_finished_attempts(spark, path)):
+    for attempt in sorted(finished_attempts(spark, path)):
         batch = int(attempt.rsplit(f"/{BATCH}=", 1)[1].split("/")[0])
         if before is None or batch < before:
             chosen.setdefault(batch, attempt)
