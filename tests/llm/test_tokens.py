@@ -108,11 +108,38 @@ def test_scores_equal_a_direct_count_and_sum_to_one(documents, odd_texts):
             assert math.isclose(r["base_score"], sum(math.log10(counts[w] + 1) - floor for w in own), rel_tol=1e-9)
             assert r["score"] < 0
     tree = suffix_tree.learn_suffix_tree(documents(enumerate(training)))
-    contexts = tree.contexts & ((1 << 8 * suffix_tree.DEPTH) - 1)
+    depth = suffix_tree.DEPTH
+    contexts = (tree.contexts & ((1 << 8 * depth) - 1)) << 8 * (depth - (tree.contexts >> 8 * depth))
     assert len(contexts) > 1 and np.allclose((10 ** tree.predict((contexts[:, None] << 8 | np.arange(256)).ravel())).reshape(-1, 256).sum(axis=1), 1)
     assert suffix_tree.score_texts(documents([]), documents([])).count() == 0
 
 
+def test_tree_scores_equal_a_walk_from_byte_to_byte(documents, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["the", "House", "a", "garden,", "é", "sea"], k=rng.randrange(40))) for _ in range(300)]
+    tree = suffix_tree.learn_suffix_tree(documents(enumerate(texts)))
+    top = 8 * suffix_tree.DEPTH
+    kept = {(int(c >> top), int(c & ((1 << top) - 1))): u for c, u in zip(tree.contexts, tree.unseen)}
+    nexts = {(int(c >> top + 8), int(c & ((1 << top + 8) - 1))): p for c, p in zip(tree.nexts, tree.log10)}
+    words = [t.encode().lower().split() for t in texts[:50]]
+    expected = []
+    for text in words:
+        stream, total = b"\n" * suffix_tree.DEPTH + b" ".join(text) + b"\n", 0.0
+        for i in range(suffix_tree.DEPTH, len(stream)):
+            context, found = 0, -math.log10(256)
+            for k in range(suffix_tree.DEPTH + 1):
+                context = context << 8 | stream[i - k] if k else 0
+                if (k, context) not in kept:
+                    break
+                found = nexts.get((k, context << 8 | stream[i]), found + kept[k, context])
+            total += found
+        expected.append(total)
+    assert len(kept) > 10 and np.allclose(tree.score(words), expected)
+    monkeypatch.setattr(suffix_tree, "PIECE_WORDS", 3)
+    monkeypatch.setattr(suffix_tree, "PIECES", 7)
+    assert np.allclose(tree.score(words), expected)
+
+
 def test_rare_contexts_stay_however_large_the_corpus(documents):
     texts = ["jinx"] * 20 + ["the sea and the garden " * 20] * 2000
     tree = suffix_tree.learn_suffix_tree(documents(enumerate(texts)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -28,8 +29,13 @@ EDGE = b"\n"
 END = b""
 # Distinct words that a task holds before it passes their counts on.
 HELD_WORDS = 1_000_000
+# The same for grams.
+HELD_GRAMS = 4_000_000
 # Text scored at a time: its positions are sorted, which takes some 60 bytes of memory for each.
 SCORED_BYTES = 1_000_000
+# Words in a piece of a long text, and pieces scored together.
+PIECE_WORDS = 200_000
+PIECES = 1 << 15
 
 
 def _words(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -60,26 +66,39 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def _stream(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one array of bytes, each after ``DEPTH`` edges and before one, and where each begins."""
-    texts = [EDGE * DEPTH + b" ".join(w) + EDGE for w in words]
-    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-
-
-def _predicted(size: int, starts: np.ndarray) -> np.ndarray:
-    """Mask of the positions that are predicted: all but the edges before each text."""
-    mask = np.ones(size, bool)
-    mask[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
-    return mask
-
-
-def _grams(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every predicted byte of all texts, packed below the ``DEPTH`` bytes before it, and where each text begins."""
-    stream, starts = _stream(words)
-    packed = np.zeros(max(stream.size - DEPTH, 0), np.int64)
-    for i in range(DEPTH + 1):
-        packed = (packed << 8) | stream[i : i + packed.size]
-    return packed[_predicted(stream.size, starts)[DEPTH:]], starts - DEPTH * np.arange(len(starts))
+def _pieces(words: list[list[bytes]]) -> tuple[list[bytes], list[int]]:
+    """The texts in pieces of bounded length, each after the ``DEPTH`` bytes before it, and the number of each one's text."""
+    pieces, texts = [], []
+    for i, text in enumerate(words):
+        for start in range(0, max(len(text), 1), PIECE_WORDS):
+            before = EDGE * DEPTH + b"".join(w + b" " for w in text[max(0, start - DEPTH) : start])
+            end = EDGE if start + PIECE_WORDS >= len(text) else b" "
+            pieces.append(before[-DEPTH:] + b" ".join(text[start : start + PIECE_WORDS]) + end)
+            texts.append(i)
+    return pieces, texts
+
+
+def _grams(pieces: list[bytes]) -> np.ndarray:
+    """Every byte of all pieces but the ones before them, below the ``DEPTH`` bytes before it, the nearest one on top."""
+    stream = np.frombuffer(b"".join(pieces), np.uint8)
+    size = max(stream.size - DEPTH, 0)
+    packed = np.zeros(size, np.int64)
+    for i in (*reversed(range(DEPTH)), DEPTH):
+        packed = (packed << 8) | stream[i : i + size]
+    predicted = np.ones(stream.size, bool)
+    starts = np.cumsum([0, *map(len, pieces[:-1])])
+    predicted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+    return packed[predicted[DEPTH:]]
+
+
+def _together(pieces: list[bytes]) -> Iterator[list[bytes]]:
+    """Runs of pieces of some ``SCORED_BYTES`` and ``PIECES`` at most."""
+    start = total = 0
+    for i, piece in enumerate(pieces):
+        total += len(piece)
+        if total >= SCORED_BYTES or i + 1 - start == PIECES or i + 1 == len(pieces):
+            yield pieces[start : i + 1]
+            start, total = i + 1, 0
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -94,8 +113,12 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def run(batches):
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches):
-            found = np.unique(_grams(_words(batch))[0], return_counts=True)
-            codes, counts = merged(np.r_[codes, found[0]], np.r_[counts, found[1]])
+            for pieces in _together(_pieces(_words(batch))[0]):
+                found = np.unique(_grams(pieces), return_counts=True)
+                codes, counts = merged(np.r_[codes, found[0]], np.r_[counts, found[1]])
+                if len(codes) > HELD_GRAMS:
+                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["gram", "n"])
+                    codes, counts = codes[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -113,7 +136,8 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class SuffixTree:
     """Kept contexts and the bytes seen after them, as sorted keys.
 
-    A context's key is its length above its bytes; that of a byte seen after it is
+    A context's key is its length above its bytes, the nearest one on top, so that contexts which
+    extend one another lie close together; that of a byte seen after it is
     the context's key above the byte. ``log10`` holds the probability of each seen
     byte, ``unseen`` what a context adds to the shorter one's for any other.
     """
@@ -125,22 +149,31 @@ class SuffixTree:
 
     def predict(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each gram after the bytes before it."""
-        out = np.full(len(grams), -math.log10(256))
-        fits = np.arange(len(grams))
-        for k in range(DEPTH + 1):
-            keys = (k << 8 * (DEPTH + 1)) | (grams[fits] & ((1 << 8 * (k + 1)) - 1))
-            hit, at = _found(self.contexts, keys >> 8)
-            fits, keys = fits[hit], keys[hit]
-            out[fits] += self.unseen[at]
-            hit, at = _found(self.nexts, keys)
-            out[fits[hit]] = self.log10[at]
+        out, left = np.zeros(len(grams)), np.arange(len(grams))
+        for k in reversed(range(DEPTH + 1)):
+            keys = (k << 8 * (DEPTH + 1)) | (grams[left] >> 8 * (DEPTH - k + 1) << 8) | (grams[left] & 255)
+            kept, context = _found(self.contexts, keys >> 8)
+            seen, at = _found(self.nexts, keys[kept])
+            out[left[kept]] += self.unseen[context]
+            out[left[kept[seen]]] += self.log10[at] - self.unseen[context[seen]]
+            left = np.delete(left, kept[seen])
+        out[left] -= math.log10(256)
         return out
 
     def score(self, words: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of each text, its end included."""
-        grams, starts = _grams(words)
-        distinct, which = np.unique(grams, return_inverse=True)
-        return np.add.reduceat(self.predict(distinct)[which], starts[:-1]) if len(words) else np.zeros(0)
+        pieces, texts = _pieces(words)
+        out, done = np.zeros(len(words)), 0
+        for some in _together(pieces):
+            # The piece's number rides below its grams, so one plain sort brings equal grams together.
+            number = np.repeat(np.arange(len(some)), [len(p) - DEPTH for p in some])
+            grams = np.sort(_grams(some) << 15 | number)
+            number, grams = grams & (PIECES - 1), grams >> 15
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            found = np.repeat(self.predict(grams[first]), np.diff(np.append(first, len(grams))))
+            np.add.at(out, texts[done : done + len(some)], np.bincount(number, found, len(some)))
+            done += len(some)
+        return out
 
 
 def learn_suffix_tree(docs: DataFrame, strength: float = 0.5, weight: float = 4.0) -> SuffixTree:
@@ -155,17 +188,16 @@ def learn_suffix_tree(docs: DataFrame, strength: float = 0.5, weight: float = 4.
     total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     levels = None
     for k in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * k) - 1))
+        context = F.shiftright("gram", 8 * (DEPTH - k + 1))
         level = grams.groupBy(F.lit(k).alias("k"), context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
         levels = level if levels is None else levels.union(level)
     counted = materialize(levels.withColumn("size", F.sum("n").over(Window.partitionBy("k", "context"))), "contexts")
     shorter = counted.select((F.col("k") + 1).alias("k"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("size")).alias("p"))
-    suffix = F.expr("context & (shiftleft(1L, 8 * (k - 1)) - 1)")
-    gains = counted.where("k > 0").withColumn("suffix", suffix).join(shorter, ["k", "suffix", "next"])
+    gains = counted.where("k > 0").withColumn("suffix", F.shiftright("context", 8)).join(shorter, ["k", "suffix", "next"])
     tested = gains.groupBy("k", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("size") / F.col("p"))).alias("gain"), F.count(F.lit(1)).alias("nexts"))
     passed = tested.where(F.col("gain") > F.col("nexts") * strength * 0.5 * np.log(max(total, 2)))
-    extended = passed.select(F.explode(F.sequence(F.lit(1), "k")).alias("k"), "context")
-    kept = extended.select("k", F.expr("context & (shiftleft(1L, 8 * k) - 1)").alias("context")).distinct()
+    extended = passed.select("context", F.col("k").alias("full"), F.explode(F.sequence(F.lit(1), "k")).alias("k"))
+    kept = extended.select("k", F.expr("shiftright(context, 8 * (full - k))").alias("context")).distinct()
     seen = counted.join(kept, ["k", "context"], "left_semi").union(counted.where("k = 0").select("k", "context", "next", "n", "size"))
     key = F.expr(f"shiftleft(cast(k as bigint), {8 * (DEPTH + 1)}) | shiftleft(context, 8) | next")
     return _build(seen.select(key.alias("key"), "n", "size").toArrow(), weight)
@@ -181,7 +213,8 @@ def _build(seen: pa.Table, weight: float) -> SuffixTree:
     for k in range(DEPTH + 1):
         part = slice(levels[k], levels[k + 1])
         if k:
-            shorter = ((k - 1) << 8 * (DEPTH + 1)) | (keys[part] & ((1 << 8 * k) - 1))
+            context = (keys[part] & ((1 << 8 * (k + 1)) - 1)) >> 16
+            shorter = ((k - 1) << 8 * (DEPTH + 1)) | (context << 8) | (keys[part] & 255)
             chance[part] = chance[np.searchsorted(keys, shorter)]
         chance[part] = (n[part] + weight * chance[part]) / (size[part] + weight)
     contexts, first = np.unique(keys >> 8, return_index=True)
