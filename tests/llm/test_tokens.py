@@ -136,7 +136,7 @@ def test_tree_scores_equal_a_walk_from_byte_to_byte(documents, monkeypatch):
         expected.append(total)
     assert len(kept) > 10 and np.allclose(tree.score(words), expected)
     monkeypatch.setattr(suffix_tree, "PIECE_WORDS", 3)
-    monkeypatch.setattr(suffix_tree, "PIECES", 7)
+    monkeypatch.setattr(suffix_tree, "PIECES", 8)
     assert np.allclose(tree.score(words), expected)
 
 

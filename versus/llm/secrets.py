@@ -5,7 +5,8 @@ values is folded into a probabilistic automaton by merging states whose outgoing
 frequencies do not differ significantly. Every other credential-like run of
 characters is then scored by its likelihood under each format, and added if it
 is as likely as the labelled values are and likelier than under an automaton of
-ordinary runs.
+ordinary runs. That one must not learn from credentials without a label, so it learns again from
+those runs alone that it explains at least as well as the formats do, until these stay the same.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,7 @@ ORDINARY = len(KINDS)
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-RUN = r"[A-Za-z0-9+/_.=-]{16,}"
-# Longest value that an automaton learns from, in characters; longer ones are scored all the same.
-LONGEST_LESSON = 128
+RUN = r"[A-Za-z0-9+/_.=-]{12,}"
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())])
 
@@ -127,26 +127,26 @@ class FormatAutomaton:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and ``found``, its labelled credentials and all other runs that have a digit."""
+    """Per row: ``doc_id`` and ``found``, its labelled credentials and all other runs."""
     assign, access, hexes, run = re.compile(ASSIGN, re.I | re.A), re.compile(ACCESS), re.compile(HEX), re.compile(RUN)
-    digit = re.compile("[0-9]")
 
-    def spans(text: str) -> list[tuple]:
-        base = [(0, *m.span(), m[2]) for m in assign.finditer(text) if len(m[2]) >= 12]
-        base += [(1, *m.span(), m[0]) for m in access.finditer(text)]
-        base += [(2, *m.span(), m[0]) for m in hexes.finditer(text)]
-        covered = np.zeros(len(text) + 1, bool)
+    def spans(text: str | None, *likely: bool) -> list[tuple]:
+        if not text:
+            return []
+        base = [(0, *m.span(), m[2]) for m in assign.finditer(text) if len(m[2]) >= 12] if likely[0] else []
+        base += [(1, *m.span(), m[0]) for m in access.finditer(text)] if likely[1] else []
+        base += [(2, *m.span(), m[0]) for m in hexes.finditer(text)] if likely[2] else []
+        covered = bytearray(len(text)) if base else b""
         for _, start, end, _ in base:
-            covered[start:end] = True
-        others = (m for m in run.finditer(text) if digit.search(m[0]) and not covered[m.start() : m.end()].any())
-        return base + [(ORDINARY, *m.span(), m[0]) for m in others]
+            covered[start:end] = b"x" * (end - start)
+        return base + [(ORDINARY, *m.span(), m[0]) for m in run.finditer(text) if not any(covered[m.start() : m.end()])]
 
     def scan(batches):
         for batch in slices(batches):
             texts = batch.column("text")
-            # A fast test of whole columns finds the few texts worth a closer look.
-            likely = pc.or_(pc.match_substring_regex(texts, f"(?i){ASSIGN}"), pc.match_substring_regex(texts, f"[0-9]|{ACCESS}|{HEX}"))
-            found = [spans(t.as_py()) if hit else [] for t, hit in zip(texts, likely.to_pylist())]
+            # A fast test of whole columns finds the few texts worth a closer look for each pattern.
+            likely = [pc.match_substring_regex(texts, pattern).to_pylist() for pattern in (f"(?i){ASSIGN}", ACCESS, HEX)]
+            found = list(map(spans, texts.to_pylist(), *likely))
             rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in x] for x in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(SPAN))], names=["doc_id", "found"])
 
@@ -154,45 +154,60 @@ def _scan(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, found array<struct<kind:int,start:int,end:int,value:string>>")
 
 
-def learn_formats(found: DataFrame, lessons: int = 2000) -> dict[int, tuple[FormatAutomaton, float]]:
-    """Per kind, its automaton and the score that 99% of its labelled values reach.
+Format = tuple[FormatAutomaton, float]
 
-    Learns from at most ``lessons`` distinct values a kind, picked by hash; the
-    last kind is that of ordinary, unlabelled runs.
+
+def fitting_kind(value: str, formats: dict[int, Format], ordinary: FormatAutomaton | None, margin: float) -> int | None:
+    """The kind whose format fits ``value`` best; None if none fits, or the ordinary automaton does within ``margin``."""
+    scores = {kind: automaton.score(value) for kind, (automaton, _) in formats.items()}
+    fits = [(score, kind) for kind, score in scores.items() if score >= formats[kind][1]]
+    if not fits or ordinary and max(fits)[0] < ordinary.score(value) + margin:
+        return None
+    return max(fits)[1]
+
+
+def learn_formats(found: DataFrame, lessons: int = 2000, longest: int = 512, margin: float = 0.5) -> tuple[dict[int, Format], FormatAutomaton | None]:
+    """Per kind, its automaton and the score that 99% of its labelled values reach; and the automaton of ordinary runs.
+
+    Learns from at most ``lessons`` distinct values a kind and as many ordinary runs, picked by hash, of up
+    to ``longest`` characters. Longer ones are scored all the same.
     """
-    values = found.select(F.explode("found").alias("s")).select("s.kind", "s.value").where(F.length("value") <= LONGEST_LESSON)
+    values = found.select(F.explode("found").alias("s")).select("s.kind", "s.value", "s.start").where(F.length("value") <= longest)
+
+    def picked(rows: DataFrame, *order: str) -> list[str]:
+        return [r["value"] for r in rows.orderBy(F.xxhash64(*order), *order).limit(lessons).select("value").toLocalIterator()]
+
     formats = {}
-    for kind in range(len(KINDS) + 1):
-        picked = values.where(F.col("kind") == kind).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(lessons)
-        examples = [r["value"] for r in picked.toLocalIterator()]
-        if examples:
+    for kind in range(len(KINDS)):
+        if examples := picked(values.where(F.col("kind") == kind).select("value").distinct(), "value"):
             automaton = FormatAutomaton(examples)
             formats[kind] = automaton, float(np.quantile([automaton.score(x) for x in examples], 0.01))
-    return formats
+    # Ordinary runs count as often as they occur.
+    runs, learned = picked(values.where(F.col("kind") == ORDINARY), "value", "start") if formats else [], None
+    credible = {x: max(automaton.score(x) for automaton, _ in formats.values()) for x in set(runs)}
+    ordinary = None
+    while runs and runs != learned:
+        ordinary, learned = FormatAutomaton(runs), runs
+        runs = [x for x in runs if ordinary.score(x) >= credible[x]]
+    return formats, ordinary
 
 
-def find_secrets(docs: DataFrame, lessons: int = 2000, margin: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, lessons: int = 2000, longest: int = 512, margin: float = 0.5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, counts of pattern matches by kind (``n_assign``, ``n_access``,
     ``n_hex``), ``base_sha256`` of those matches, ``spans`` with the inferred ones added, and ``n_inferred``.
 
     A span is written ``kind:start:end`` in code points, end exclusive; an
     inferred one carries the kind whose format fits best. A run is added if its
     mean log2 likelihood a character reaches that of the labelled values and
-    exceeds that of ordinary runs by ``margin``. A null text counts as empty; repeated
+    exceeds that of ordinary runs by ``margin``. The automata learn as :func:`learn_formats` says. A null text counts as empty; repeated
     rows each get their row. With no labelled credential nothing is inferred.
     """
     found = materialize(_scan(docs), "credentials")
-    formats = learn_formats(found, lessons)
-    ordinary = formats.pop(ORDINARY, None)
-
-    def judge(value: str) -> int | None:
-        fits = [(a.score(value), k) for k, (a, least) in formats.items() if a.score(value) >= least]
-        if not fits or ordinary and max(fits)[0] < ordinary[0].score(value) + margin:
-            return None
-        return max(fits)[1]
+    formats, ordinary = learn_formats(found, lessons, longest, margin)
 
     def report(batches):
         written = lambda spans: ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in sorted(spans))
+        judge = lru_cache(1 << 16)(lambda value: fitting_kind(value, formats, ordinary, margin))
         for batch in batches:
             rows = []
             for doc_id, spans in zip(batch.column("doc_id").to_pylist(), batch.column("found").to_pylist()):
