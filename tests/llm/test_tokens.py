@@ -59,6 +59,9 @@ def test_store_round_trip(spark, documents, odd_texts, words):
     for row, i in zip(found, range(len(odd_texts)), strict=True):
         assert tuple(row) == (i, start, len(ids[i]), crc32(ids[i].tobytes()))
         start += len(ids[i])
+    wanted = spark.createDataFrame([(i,) for i in (0, 4, 5, 11, 11, 999)], "doc_id long")
+    some = {r["doc_id"]: r["ids"] for r in token_store.read_documents(spark, path, wanted).collect()}
+    assert some == {i: ids[i].tolist() for i in (0, 4, 5, 11)}
 
 
 def test_packing_places_every_piece_once(documents, odd_texts, words):

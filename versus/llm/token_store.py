@@ -163,3 +163,25 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return store.join(starts, "shard").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``ids`` of the documents of the store at ``path`` whose ``doc_id`` is in ``wanted``.
+
+    Only blocks that hold one of them are read, and in these only the boundaries next to them are looked up.
+    Ids that the store lacks give no row; an id that several documents share gives one row for each.
+    """
+    store = spark.read.schema(STORE_SCHEMA).parquet(path)
+    places = store.select("shard", "before", F.posexplode("doc_ids").alias("place", "doc_id"))
+    found = places.join(wanted.select("doc_id").distinct(), "doc_id").groupBy("shard", "before").agg(F.collect_list("place").alias("places"))
+
+    def run(batches):
+        for batch in slices(batches, "ids"):
+            for row in batch.to_pylist():
+                ends = EliasFano(row["low_bits"], row["low"], row["high"], np.array(row["marks"]))
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
+                parts = [ids[ends.select(i - 1) if i else 0 : ends.select(i)].astype(np.int64) for i in row["places"]]
+                doc_ids = [row["doc_ids"][i] for i in row["places"]]
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(parts, pa.list_(pa.int64()))], names=["doc_id", "ids"])
+
+    return store.join(found, ["shard", "before"]).mapInArrow(run, "doc_id long, ids array<long>")
