@@ -13,7 +13,7 @@ from versus.operators.ordinals import dense_ordinal
 from versus.operators.scoring import effectiveness
 from versus.plans.common import cleaned, entities, maps
 from versus.session import scratch_path, scratch_root
-from versus.sources.sinks import write_parquet, write_reports
+from versus.sources.sinks import write_reports
 from versus.sources.tables import read_tag_docs
 from versus.streaming.sinks import ATTEMPT, BATCH, attempt_path, finished_attempts
 
