@@ -82,3 +82,15 @@ def test_vector_links_equal_brute_force(spark):
     assert near.any() and all(found[i]["n_links"] == near[k].sum() and found[i]["component_id"] == root[i] for k, i in enumerate(ids))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] and found[i]["component_id"] == i for i, *_ in odd)
     assert grid_join.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_few_vectors_are_compared_in_full():
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(600, 64))
+    units[300:] = units[:300] + rng.normal(size=(300, 64)) * 0.1
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    width = (2 - 2 * 0.93) ** 0.5 + 1e-9
+    x, y = grid_join._close(units[:, :16], units[:, :16], width)
+    near = units @ units.T >= 0.93
+    assert near.sum() >= 1200 and set(zip(*np.nonzero(near))) <= set(zip(x, y))
+    assert x.size < 0.1 * 600 * 600

@@ -4,7 +4,8 @@ Unit vectors are projected on their leading principal dimensions and sorted by
 grid cells as wide as the largest distance that still links two of them. Runs of
 the sorted sequence form blocks. Two blocks are compared only if their boxes come
 close enough, and inside a pair both runs are halved again and again, skipping
-halves that are provably too far apart, before any vectors meet.
+halves that are provably too far apart. Of the vectors that then meet, only those whose
+projections lie close enough are compared in full.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from xxhash import xxh3_128_digest
 from versus.llm.components import connected_components, forest
 from versus.llm.tables import materialize
 
-DIMENSIONS = 8
+DIMENSIONS = 16
 BLOCK = 1024
 
 
@@ -109,6 +110,12 @@ def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], width: float, most
     return ordered.mapInArrow(cut, "block long, label string, size int, low array<double>, high array<double>, reps array<long>, copies array<long>, points binary, units binary")
 
 
+def _close(p: np.ndarray, q: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``p`` and ``q`` of all points at most ``width`` apart; vectors are never closer than their projections."""
+    apart = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * (p @ q.T)
+    return np.nonzero(apart <= width * width)
+
+
 def _join_runs(a: dict, b: dict, threshold: float, width: float, leaf: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in both runs of all vectors that link, by halving the runs
     down to ``leaf`` vectors and skipping distant halves."""
@@ -120,8 +127,10 @@ def _join_runs(a: dict, b: dict, threshold: float, width: float, leaf: int) -> t
         if gap @ gap > width * width:
             continue
         if max(j - i, m - k) <= leaf:
-            x, y = np.nonzero(a["units"][i:j] @ b["units"][k:m].T >= threshold)
-            found.append((x + i, y + k))
+            x, y = _close(p, q, width)
+            x, y = x + i, y + k
+            linked = np.einsum("ij,ij->i", a["units"][x], b["units"][y]) >= threshold
+            found.append((x[linked], y[linked]))
         elif j - i >= m - k:
             half = (i + j) // 2
             pairs += [(i, half, k, m), (half, j, k, m)]
@@ -135,14 +144,21 @@ def _links(blocks: DataFrame, threshold: float, width: float, leaf: int) -> Data
     """``node``, ``root`` and ``links``: per pair of blocks and vector, how many vectors it links with there,
     and the smallest vector that these links reach."""
     boxes = blocks.select("block", "label", "size", "low", "high")
-    strip = lambda c: F.floor(F.col(c)[0] / width).cast("int")
-    left = boxes.select("*", F.explode(F.sequence(strip("low"), strip("high"))).alias("strip"))
-    right = boxes.select("label", "size", F.col("block").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"), F.explode(F.sequence(strip("low") - 1, strip("high") + 1)).alias("strip"))
+
+    def on_grid(rows: DataFrame, reach: int) -> DataFrame:
+        """A row per grid cell, on the two leading dimensions, that the box or its surroundings touch."""
+        for d, name in enumerate(("row", "column")):
+            low, high = (F.floor(F.coalesce(F.get(c, F.lit(d)), F.lit(0.0)) / width).cast("int") for c in ("low", "high"))
+            rows = rows.withColumn(name, F.explode(F.sequence(low - reach, high + reach)))
+        return rows
+
+    left = on_grid(boxes, 0)
+    right = on_grid(boxes, 1).withColumnsRenamed({"block": "other", "low": "low2", "high": "high2"})
     gap = F.aggregate(
         F.arrays_zip("low", "high", "low2", "high2"), F.lit(0.0),
         lambda s, d: s + F.pow(F.greatest(F.lit(0.0), d["low"] - d["high2"], d["low2"] - d["high"]), F.lit(2.0)),
     )
-    near = left.join(right, ["label", "size", "strip"]).where((F.col("block") <= F.col("other")) & (gap <= width * width))
+    near = left.join(right, ["label", "size", "row", "column"]).where((F.col("block") <= F.col("other")) & (gap <= width * width))
     near = near.select("block", "other").distinct()
     data = blocks.select("block", "size", "reps", "copies", "points", "units")
     other = data.select(F.col("block").alias("other"), *[F.col(c).alias(f"{c}2") for c in ("reps", "copies", "points", "units")])
@@ -189,7 +205,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, sample: int = 10_0
     rows, distinct = _distinct_vectors(vectors)
     distinct = materialize(distinct, "distinct-vectors")
     blocks = materialize(_blocks(distinct, _principal_axes(distinct, sample), width, block), "vector-blocks")
-    links = materialize(_links(blocks, threshold, width, max(1, block // 8)), "vector-links")
+    links = materialize(_links(blocks, threshold, width, max(1, block // 16)), "vector-links")
     roots = connected_components(links, "node", "root").select(F.col("node").alias("rep"), "root")
     totals = links.groupBy(F.col("node").alias("rep")).agg(F.sum("links").alias("links"))
     found = distinct.select("label", "same", "rep", "copies").join(totals, "rep", "left").join(roots, "rep", "left")
