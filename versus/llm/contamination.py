@@ -35,14 +35,18 @@ def _shingle_codes(words: list[str], size: int) -> np.ndarray:
 
 
 def _item_shingles(items: DataFrame, size: int) -> DataFrame:
-    """``item_id``, ``shingle`` and ``n``, the item's number of distinct shingles."""
+    """``item_id``, ``shingle`` and ``n``, the item's number of distinct shingles.
+
+    An item of fewer than ``size`` words is its own only shingle.
+    """
 
     def run(batches):
         for batch in slices(batches):
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
                 words = WORD.findall(text.lower())
-                shingles = {" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}
+                length = min(size, len(words)) or size
+                shingles = {" ".join(words[i : i + length]) for i in range(len(words) - length + 1)}
                 rows += [(item, s, len(shingles)) for s in shingles]
             columns = list(zip(*rows)) or [[]] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32()))], names=["item_id", "shingle", "n"])
@@ -51,14 +55,15 @@ def _item_shingles(items: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "item_id long, shingle string, n int").distinct()
 
 
-def _filter_of(shingles: DataFrame, size: int) -> np.ndarray:
+def _filter_of(shingles: DataFrame) -> np.ndarray:
     """Packed bits of ``FILTER_BITS`` positions, set where an item shingle falls."""
 
     def run(batches):
         used = np.zeros(FILTER_BITS, bool)
         for batch in batches:
             for shingle in batch.column("shingle").to_pylist():
-                used[_shingle_codes(shingle.split(" "), size)] = True
+                words = shingle.split(" ")
+                used[_shingle_codes(words, len(words))] = True
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(used).astype(np.int32))], names=["bit"])
 
     bits = np.zeros(FILTER_BITS, bool)
@@ -66,8 +71,8 @@ def _filter_of(shingles: DataFrame, size: int) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _document_shingles(docs: DataFrame, packed: np.ndarray, size: int) -> DataFrame:
-    """``doc_id`` and ``shingle`` of the document shingles that pass the filter of item shingles."""
+def _document_shingles(docs: DataFrame, packed: np.ndarray, sizes: list[int]) -> DataFrame:
+    """``doc_id`` and ``shingle`` of the document shingles, of any of ``sizes``, that pass the filter of item shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(packed)
 
     def run(batches):
@@ -76,9 +81,11 @@ def _document_shingles(docs: DataFrame, packed: np.ndarray, size: int) -> DataFr
             ids, found = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = WORD.findall(text.lower())
-                codes = _shingle_codes(words, size)
-                hits = np.flatnonzero((bits[codes >> np.uint64(3)] >> (np.uint64(7) - (codes & np.uint64(7))).astype(np.uint8)) & 1)
-                shingles = {" ".join(words[i : i + size]) for i in hits.tolist()}
+                shingles = set()
+                for size in sizes:
+                    codes = _shingle_codes(words, size)
+                    hits = np.flatnonzero((bits[codes >> np.uint64(3)] >> (np.uint64(7) - (codes & np.uint64(7))).astype(np.uint8)) & 1)
+                    shingles |= {" ".join(words[i : i + size]) for i in hits.tolist()}
                 ids += [doc_id] * len(shingles)
                 found += shingles
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.string())], names=["doc_id", "shingle"])
@@ -92,12 +99,14 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, size: int = 5, thres
     of an item's distinct shingles of ``size`` words.
 
     Words are lower-cased runs of letters, digits and underscores, so case,
-    punctuation and line breaks do not matter. Items with fewer words have no
-    shingle and match nothing; null texts and ids match nothing; rows that repeat
+    punctuation and line breaks do not matter. An item with fewer words must occur
+    as a whole; one without words matches nothing; null texts and ids match nothing; rows that repeat
     an id count as one text. Other columns are not read.
     """
     shingles = materialize(_item_shingles(items, size), "item-shingles")
-    held = materialize(_document_shingles(docs, _filter_of(shingles, size), size).distinct(), "document-shingles")
+    # The lengths that occur, at most ``size`` of them.
+    sizes = [r[0] for r in shingles.select(F.size(F.split("shingle", " "))).distinct().collect()]
+    held = materialize(_document_shingles(docs, _filter_of(shingles), sizes).distinct(), "document-shingles")
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1  # of the item's size partition
     losses = F.floor(largest * F.lit(1 - threshold) + 1e-9)
     ranked = shingles.groupBy("item_id", "n").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("shingle").alias("h"), "shingle"))).alias("all"))

@@ -2,7 +2,7 @@
 
 Every run of three consecutive non-blank lines is hashed. Of each window that
 occurs more than once, the first occurrence stays; the later ones mark their
-lines, overlapping marks merge, and marked lines go.
+lines, overlapping marks merge, and marked lines go. A long text on fewer lines is one window.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 from versus.llm.tables import free_name, materialize, slices
 
 
-def _windows(docs: DataFrame, width: int) -> DataFrame:
+def _windows(docs: DataFrame, width: int, long_text: int) -> DataFrame:
     """``window`` (128-bit hash), ``doc_id``, and the first and last line of each window of each text."""
 
     def run(batches):
@@ -25,8 +25,8 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
             out: tuple[list, list, list, list] = ([], [], [], [])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 filled = [(i, line.strip()) for i, line in enumerate(text.split("\n")) if line.strip()]
-                for i in range(len(filled) - width + 1):
-                    part = filled[i : i + width]
+                whole = 0 < len(filled) < width and len(text.split()) > long_text
+                for part in [filled] if whole else [filled[i : i + width] for i in range(len(filled) - width + 1)]:
                     out[0].append(xxh3_128_digest("\n".join(line for _, line in part)))
                     out[1].append(doc_id)
                     out[2].append(part[0][0])
@@ -38,29 +38,30 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, "window binary, doc_id long, top int, bottom int")
 
 
-def repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, width: int = 3, long_text: int = 50) -> DataFrame:
     """Per text with repeated passages: ``doc_id`` and ``ranges``, the windows to remove as first and last line.
 
     The occurrence with the smallest ``doc_id``, then the smallest line, stays.
     """
-    windows = materialize(_windows(docs, width), "line-windows")
+    windows = materialize(_windows(docs, width, long_text), "line-windows")
     first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "top")).alias("kept"), F.count(F.lit(1)).alias("n"))
     repeated = first.where("n > 1").select("window", "kept")
     later = windows.join(repeated, "window").where(F.struct("doc_id", "top") > F.col("kept"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("top", "bottom")).alias("ranges"))
 
 
-def drop_repeated_passages(docs: DataFrame, width: int = 3, count: str = "removed_lines") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, width: int = 3, count: str = "removed_lines", long_text: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and the column ``count``: how many lines went.
 
     A passage is ``width`` or more consecutive non-blank lines, compared without
-    white space at their ends; blank lines inside it go with it. Texts with fewer
-    lines stay as they are, as do rows with a null text or id. Rows that repeat an
+    white space at their ends; blank lines inside it go with it. A text with fewer
+    lines is a passage as a whole if it has more than ``long_text`` words; shorter ones
+    stay as they are, as do rows with a null text or id. Rows that repeat an
     id count as one document. Every row stays, even if no line is left. An input
     column named like ``count`` is replaced.
     """
     ranges, owner = free_name(docs, "_ranges"), free_name(docs, "_owner")
-    marks = repeated_lines(docs, width).select(F.col("doc_id").alias(owner), F.col("ranges").alias(ranges))
+    marks = repeated_lines(docs, width, long_text).select(F.col("doc_id").alias(owner), F.col("ranges").alias(ranges))
 
     def lines_of(spans) -> set[int]:
         return {i for s in spans for i in range(s["top"], s["bottom"] + 1)}
