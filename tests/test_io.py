@@ -9,6 +9,7 @@ import pytest
 
 from versus.plans import entities as entity_plans
 from versus.sources import roster
+from versus.operators import clean
 from versus.operators.clean import clean_roster
 from versus.operators.tags import CATALOG_COLUMNS, build_catalog
 from versus.plans import allowlist as A
@@ -137,6 +138,21 @@ def test_jobs_write_their_tables_by_default(spark, tiny, workdir, monkeypatch):
     assert "filtered_tags" in next(stored("filtered-tags").glob("part-*.csv")).read_text().splitlines()[0]
 
 
+def test_merged_exports_keep_ids_and_settle(spark, sf, workdir):
+    rows = spark.read.parquet(os.path.join(sf, "roster.parquet"))
+    stored = clean.first_per_name(clean_roster(rows.where("entity_index % 5 <> 0")))
+    export = rows.where("entity_index % 7 <> 0")
+    with pytest.raises(MissingColumnError, match="speed"):
+        E.merge_export(spark, stored, export.drop("speed"), os.path.join(workdir, "refused"))
+    assert not os.path.exists(os.path.join(workdir, "refused"))
+    once = E.merge_export(spark, stored, export, os.path.join(workdir, "once"))
+    again = E.merge_export(spark, once, export, os.path.join(workdir, "again"))
+    assert {"new", "gone", "same"} <= {r["change"] for r in once.collect()}
+    assert {r["change"] for r in again.collect()} == {"same", "gone"}
+    assert once.select(*clean.ENTITY_COLUMNS).exceptAll(again.select(*clean.ENTITY_COLUMNS)).isEmpty()
+    assert stored.select("name", "entity_id").exceptAll(once.select("name", "entity_id")).isEmpty()
+
+
 def test_label_drift_counts_utc_days(spark, tiny):
     want = sorted(map(tuple, R.request_label_drift(spark, tiny).collect()))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

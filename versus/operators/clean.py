@@ -160,3 +160,46 @@ def normalize_keys(df: DataFrame, col: str, out: str | None = None) -> DataFrame
     """Rows whose ``col``, stripped and lower-cased into ``out`` (default ``col``), is not null."""
     out = out or col
     return df.withColumn(out, normalize_key(F.col(col))).where(F.col(out).isNotNull())
+
+
+def roster_issues(roster: DataFrame, affinity: DataFrame) -> DataFrame:
+    """Cells that cleaning drops, zeroes or ignores: ``(entity_id, column, value, issue)``, with the cell as stored.
+
+    ``missing``: a name without which the row is dropped, or a number that becomes 0. ``not_a_number``: text
+    in a numeric column that gives no value. ``unknown_category``: a category that the chart lacks as it is spelt.
+    ``wrong_total``: a total that is not the sum of the six stats, if all seven are numbers.
+    """
+    raw = conform_schema(roster, RAW_COLUMNS)
+    issues = {"species": F.when(_typed("species", "name").isNull(), "missing")}
+    for source, (_, kind, fill) in CLEAN_RULES.items():
+        if kind in ("int", "double"):
+            empty = F.lit("missing") if fill is not None else F.lit(None)
+            issues[source] = F.when(is_missing_word(source), empty).when(_typed(source, kind).isNull(), "not_a_number")
+    stats = sum((_typed(s, "int").cast("long") for s in STATS[1:]), _typed(STATS[0], "int").cast("long"))
+    issues["total"] = F.coalesce(issues["total"], F.when(_typed("total", "int") != stats, "wrong_total"))
+    for source in ("type1", "type2"):  # those in the chart are taken out below
+        issues[source] = F.when(~is_missing_word(source), "unknown_category")
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), i.alias("issue")) for c, i in issues.items()])
+    found = raw.select(F.col("entity_index").cast("long").alias("entity_id"), F.inline(F.filter(cells, lambda c: c["issue"].isNotNull())))
+    known = affinity.select(F.explode(F.array("src", "dst")).alias("category")).distinct()
+    return found.join(known, (F.col("issue") == "unknown_category") & (F.col("value") == F.col("category")), "left_anti")
+
+
+def merge_export(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """Entity tables with one row per name merged by name: the entity columns, ``change`` and ``changed_columns``.
+
+    Values come from ``export``; entities that it lacks stay as stored. A stored entity keeps its ``entity_id``.
+    ``change`` is ``new``, ``gone``, ``changed`` or ``same``; ``changed_columns`` names, in order, the columns
+    whose values differ, two nulls being equal.
+    """
+    values = [c for c in ENTITY_COLUMNS if c not in ("entity_id", "name")]
+    old = stored.select(F.struct(*ENTITY_COLUMNS).alias("old"))
+    new = export.select(F.struct(*ENTITY_COLUMNS).alias("new"))
+    both = old.join(new, F.col("old.name") == F.col("new.name"), "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in sorted(values)]))
+    gone, added = F.col("new").isNull(), F.col("old").isNull()
+    both = both.withColumn("changed_columns", F.when(gone | added, F.array().cast("array<string>")).otherwise(differing))
+    change = F.when(added, "new").when(gone, "gone").when(F.size("changed_columns") > 0, "changed").otherwise("same")
+    merged = [F.when(gone, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in values]
+    keys = [F.coalesce(f"old.{c}", f"new.{c}").alias(c) for c in ("entity_id", "name")]
+    return both.select(*keys, *merged, change.alias("change"), "changed_columns")

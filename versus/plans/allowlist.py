@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versus.operators import allowlist, impact
+from versus.operators import allowlist, companions, impact
 from versus.operators.pairs import resolve_requests
 from versus.plans.common import cleaned, entities
 from versus.plans.tags import catalog
@@ -63,3 +63,8 @@ def allowlist_staleness(spark: SparkSession, base: str) -> DataFrame:
 def best_loadout(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """For every entity, the k tags its allow-list permits that hit hardest on average, and whether it carries them."""
     return impact.best_loadout(entities(spark, base), read_allowlist(spark, base), catalog(spark, base), read_affinity(spark, base), k=k)
+
+
+def suggest_tags(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For every entity, the k allowed tags it lacks that others most often carry together with its own."""
+    return companions.suggest_tags(entities(spark, base, ("entity_id", "name", "tags")), read_allowlist(spark, base), catalog(spark, base), k=k)
