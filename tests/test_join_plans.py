@@ -25,3 +25,10 @@ def large(keys: list[str]) -> list[str]:
 ], ids=lambda job: job.__name__)
 def test_entities_are_not_broadcast(spark, tiny, job):
     assert not large(broadcast_joins(job(spark, tiny)))
+
+
+def test_pairs_of_a_category_are_not_shuffled(spark, tiny):
+    """The entities meet in blocks: no partner is looked up for each pair."""
+    plan = matchups.all_pairs_by_category(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)
+    assert any("_i#" in keys and "_j#" in keys for keys in joins) and "_bpos" not in plan
