@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from versus.plans import matchups
+from versus.plans import matchups, requests
 
 
 def broadcast_joins(df) -> list[str]:
@@ -32,3 +32,7 @@ def test_pairs_of_a_category_are_not_shuffled(spark, tiny):
     plan = matchups.all_pairs_by_category(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)
     assert any("_i#" in keys and "_j#" in keys for keys in joins) and "_bpos" not in plan
+
+
+def test_names_of_clusters_are_looked_up_without_a_broadcast(spark, tiny):
+    assert not broadcast_joins(requests.unresolved_name_clusters(spark, tiny))
