@@ -23,6 +23,7 @@ def large(keys: list[str]) -> list[str]:
     matchups.dominance_labels,
     matchups.label_agreement,
     matchups.best_impact,
+    matchups.duel_preview,
 ], ids=lambda job: job.__name__)
 def test_entities_are_not_broadcast(spark, tiny, job):
     assert not large(broadcast_joins(job(spark, tiny)))
