@@ -24,6 +24,7 @@ def large(keys: list[str]) -> list[str]:
     matchups.label_agreement,
     matchups.best_impact,
     matchups.duel_preview,
+    matchups.expected_impact,
 ], ids=lambda job: job.__name__)
 def test_entities_are_not_broadcast(spark, tiny, job):
     assert not large(broadcast_joins(job(spark, tiny)))
