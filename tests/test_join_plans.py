@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from versus.operators import pairs
 from versus.plans import matchups, requests
 
 
@@ -39,3 +40,9 @@ def test_pairs_of_a_category_are_not_shuffled(spark, tiny):
 
 def test_names_of_clusters_are_looked_up_without_a_broadcast(spark, tiny):
     assert not broadcast_joins(requests.unresolved_name_clusters(spark, tiny))
+
+
+def test_matches_get_both_sides_without_a_broadcast(spark):
+    ents = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "entity_id long, name string, hp int")
+    matches = spark.createDataFrame([(1, 2)], "a_id long, b_id long")
+    assert not broadcast_joins(pairs.attach_sides(matches, ents))
