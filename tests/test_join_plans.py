@@ -46,3 +46,7 @@ def test_matches_get_both_sides_without_a_broadcast(spark):
     ents = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "entity_id long, name string, hp int")
     matches = spark.createDataFrame([(1, 2)], "a_id long, b_id long")
     assert not broadcast_joins(pairs.attach_sides(matches, ents))
+
+
+def test_requested_names_are_resolved_without_a_broadcast(spark, tiny):
+    assert not broadcast_joins(requests.resolve_requests(spark, tiny))
