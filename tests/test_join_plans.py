@@ -50,3 +50,11 @@ def test_matches_get_both_sides_without_a_broadcast(spark):
 
 def test_requested_names_are_resolved_without_a_broadcast(spark, tiny):
     assert not broadcast_joins(requests.resolve_requests(spark, tiny))
+
+
+def test_all_pairs_appear_once_where_blocks_meet(spark):
+    ents = spark.range(100).selectExpr("id * 3 AS entity_id", "concat('n', id) AS name")
+    met = pairs.all_pairs(ents)  # blocks of four
+    assert "_bpos" not in met._jdf.queryExecution().executedPlan().toString()
+    found = [(r["a_id"], r["b_id"]) for r in met.collect()]
+    assert sorted(found) == [(3 * a, 3 * b) for a in range(100) for b in range(a + 1, 100)]
