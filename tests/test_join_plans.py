@@ -5,7 +5,7 @@ import re
 import pytest
 
 from versus.operators import pairs
-from versus.plans import matchups, requests
+from versus.plans import matchups, requests, summaries
 
 
 def broadcast_joins(df) -> list[str]:
@@ -31,6 +31,10 @@ def test_entities_are_not_broadcast(spark, tiny, job):
     assert not large(broadcast_joins(job(spark, tiny)))
 
 
+def test_parts_of_a_scorecard_are_joined_without_a_broadcast(spark, tiny):
+    assert not large(broadcast_joins(summaries.entity_scorecard(spark, tiny)))
+
+
 def test_pairs_of_a_category_are_not_shuffled(spark, tiny):
     """The entities meet in blocks: no partner is looked up for each pair."""
     plan = matchups.all_pairs_by_category(spark, tiny)._jdf.queryExecution().executedPlan().toString()

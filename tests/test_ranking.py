@@ -1,5 +1,7 @@
 """Exact win rates: score bands do not change the answer; the sampled rate tracks the exact one."""
 
+from pyspark.sql import functions as F
+
 from versus.operators import ranking
 from versus.plans import entities as E
 from versus.plans.common import entities, maps
@@ -20,3 +22,11 @@ def test_sampled_rates_are_close_to_exact(spark, sf):
     assert close >= 0.99 * len(exact)
     ranks = sorted(r["rank"] for r in E.rank_entities(spark, sf).collect())
     assert ranks == list(range(1, len(exact) + 1))
+
+
+def test_few_entities_are_spread_before_they_become_one_row_per_case(spark):
+    scored = spark.range(40).selectExpr("id AS entity_id", "'x' AS cat1", "'y' AS cat2", "id / 10.0D AS stat_score").coalesce(1)
+    codes = spark.createDataFrame([("x", "y", 0)], "cat1 string, cat2 string, g long")
+    members = ranking.case_members(scored, codes)
+    assert members.count() == 40
+    assert members.select(F.spark_partition_id()).distinct().count() > 8

@@ -51,7 +51,7 @@ def read_allowlist(allow_docs: DataFrame) -> DataFrame:
 def with_allowed(rows: DataFrame, docs: DataFrame, normalize: str = "slug") -> DataFrame:
     """Rows (with ``name`` and ``tags``) plus ``doc_status``, ``allowed`` and their ``tokens``."""
     d = docs.withColumnRenamed("species_key", "_key")
-    joined = rows.join(d, rows["name"] == d["_key"], "left").drop("_key")
+    joined = rows.join(d.hint("merge"), rows["name"] == d["_key"], "left").drop("_key")
     return joined.withColumn("allowed", F.coalesce(F.col("allowed"), F.array().cast("array<string>"))).withColumn(
         "tokens", normalized_tokens(F.col("tags"), normalize)
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from versus.operators.ordinals import dense_ordinal
 from versus.operators.pairs import meet_opponents
 from versus.operators.scoring import advantage, product_of, with_factor_maps, with_product
+from versus.session import parallelism
 
 STATS = ("hp", "attack", "defence", "sp_attack", "sp_defence", "speed")
 # Stat weights in stat order; under z-scoring positive weights cancel out.
@@ -113,6 +114,15 @@ def with_case(scored: DataFrame, codes: DataFrame) -> DataFrame:
     return scored.join(c, F.col("cat1").eqNullSafe(F.col("_c1")) & F.col("cat2").eqNullSafe(F.col("_c2"))).drop("_c1", "_c2")
 
 
+def case_members(scored: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(entity_id, g, s)``: each entity's case and stat score, stored and spread over all tasks.
+
+    The rows are few and short, but each becomes one per case, so they must not share a task.
+    """
+    members = with_case(scored, codes).select("entity_id", "g", F.col("stat_score").alias("s"))
+    return members.repartition(4 * parallelism(scored.sparkSession), "entity_id").checkpoint(eager=True)
+
+
 def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     """Share of all n−1 other entities each entity beats: ``(entity_id, win_rate)``.
 
@@ -122,11 +132,11 @@ def exact_win_rates(scored: DataFrame, maps: DataFrame) -> DataFrame:
     if n == 0:
         return scored.sparkSession.createDataFrame([], "entity_id long, win_rate double")
     codes, grid = category_cases(scored, maps)
-    members = with_case(scored, codes).select("entity_id", "g", F.col("stat_score").alias("s"))
+    members = case_members(scored, codes)
     cases = grid.select(F.col("ga").alias("g")).distinct()
     m = cases.count()
-    # One counting query per (entity, case): members of the case scoring below t.
-    queries = members.select("entity_id", F.col("g").alias("ga"), F.col("s").alias("sa")).join(grid, "ga").select(
+    # One counting query per (entity, case): members of the case scoring below t. The grid's size depends on the chart alone.
+    queries = members.select("entity_id", F.col("g").alias("ga"), F.col("s").alias("sa")).join(F.broadcast(grid), "ga").select(
         "entity_id", F.col("gb").alias("g"), F.col("ga").alias("own"), "adv",
         (F.col("sa") + F.lit(THRESHOLD_SLOPE) * F.col("adv")).alias("v"),
     )

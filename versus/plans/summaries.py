@@ -46,8 +46,9 @@ def entity_scorecard(spark: SparkSession, base: str) -> DataFrame:
         F.col("a_id").alias("entity_id"), F.col("pairs").alias("requests"), "win_rate"
     )
     removed = allowlist.allowlist_coverage(spark, base, ents=everyone).select("entity_id", "removed")
-    out = ents.join(ranked, "entity_id", "left").join(roles, "entity_id", "left").join(demand, "entity_id", "left")
-    out = out.join(removed, "entity_id", "left")
+    out = ents
+    for part in (ranked, roles, demand, removed):
+        out = out.join(part.hint("merge"), "entity_id", "left")
     return out.select(
         "entity_id", "name", "rank", "score", "role",
         F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"), "win_rate", "removed",
