@@ -5,7 +5,7 @@ import re
 import pytest
 
 from versus.operators import pairs
-from versus.plans import matchups, requests, summaries
+from versus.plans import common, matchups, requests, summaries
 
 
 def broadcast_joins(df) -> list[str]:
@@ -35,6 +35,13 @@ def test_parts_of_a_scorecard_are_joined_without_a_broadcast(spark, tiny):
     assert not large(broadcast_joins(summaries.entity_scorecard(spark, tiny)))
 
 
+def test_labelled_requests_carry_only_what_the_rule_needs(spark, tiny):
+    """Neither the entities' tags are read nor is a name shuffled beside its equal key."""
+    plan = common.labelled_request_pairs(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "tags#" not in plan
+    assert not [line for line in plan.splitlines() if "Project [" in line and "a_key#" in line and "_a_name#" in line]
+
+
 def test_pairs_of_a_category_are_not_shuffled(spark, tiny):
     """The entities meet in blocks: no partner is looked up for each pair."""
     plan = matchups.all_pairs_by_category(spark, tiny)._jdf.queryExecution().executedPlan().toString()
