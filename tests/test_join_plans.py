@@ -6,6 +6,7 @@ import pytest
 
 from versus.operators import pairs
 from versus.plans import common, matchups, requests, summaries
+from versus.session import parallelism
 
 
 def broadcast_joins(df) -> list[str]:
@@ -69,3 +70,11 @@ def test_all_pairs_appear_once_where_blocks_meet(spark):
     assert "_bpos" not in met._jdf.queryExecution().executedPlan().toString()
     found = [(r["a_id"], r["b_id"]) for r in met.collect()]
     assert sorted(found) == [(3 * a, 3 * b) for a in range(100) for b in range(a + 1, 100)]
+
+
+def test_cells_of_pairs_are_spread_over_many_tasks(spark):
+    """A task that gets more cells than others must stay a small part of the work."""
+    ents = spark.range(100).selectExpr("id AS entity_id", "concat('n', id) AS name")
+    plan = pairs.all_pairs(ents)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(_i#\d+L?, _j#\d+L?, (\d+)\)", plan)]
+    assert dealt and min(dealt) >= 16 * parallelism(spark)
