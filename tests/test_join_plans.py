@@ -32,6 +32,12 @@ def test_entities_are_not_broadcast(spark, tiny, job):
     assert not large(broadcast_joins(job(spark, tiny)))
 
 
+@pytest.mark.parametrize("job", [matchups.label_agreement], ids=lambda job: job.__name__)
+def test_impacts_are_worked_out_once_a_side(spark, tiny, job):
+    plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert [len(re.findall(rf"transform\({side}_strikes#", plan)) for side in "ab"] == [1, 1]
+
+
 def test_parts_of_a_scorecard_are_joined_without_a_broadcast(spark, tiny):
     assert not large(broadcast_joins(summaries.entity_scorecard(spark, tiny)))
 
